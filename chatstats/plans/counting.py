@@ -84,6 +84,10 @@ SELECT CAST(ts AS DATE) AS day, channel, emote, count(*)::BIGINT AS "count"
 FROM occ GROUP BY ALL
 """
 
+DAILY_EMOTE_TOTALS_SQL = CHAT_WORDS_CTES + """
+SELECT CAST(ts AS DATE) AS day, emote, count(*)::BIGINT AS "count" FROM occ GROUP BY ALL
+"""
+
 TOP_EMOTES_PER_CHANNEL_DAILY_SQL = CHAT_WORDS_CTES + """
 SELECT day, channel, rank, emote, "count" FROM (
   SELECT day, channel, emote, "count",
@@ -167,7 +171,8 @@ SELECT channel, min(ts) AS session_start, max(ts) + INTERVAL 5 MINUTE AS session
 FROM numbered GROUP BY channel, sid
 """
 
-STAMPED_HOURLY_CHANNEL_ROWS_SQL = CHAT_WORDS_CTES + """
+# Hourly per-channel rows with their UUID-shaped MD5 ids, selected from occ.
+STAMPED_CHANNEL_ROWS_SELECT = """
 SELECT lower(substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-'
              || substr(h, 17, 4) || '-' || substr(h, 21, 12)) AS id,
        emote, channel, "count", "timestamp"
@@ -177,6 +182,8 @@ FROM (SELECT md5(concat_ws(' ', strftime(window_start, '%Y-%m-%dT%H:%M:%S.%fZ'),
             FROM occ GROUP BY ALL))
 """
 
+STAMPED_HOURLY_CHANNEL_ROWS_SQL = CHAT_WORDS_CTES + STAMPED_CHANNEL_ROWS_SELECT
+
 STAMPED_HOURLY_TOTAL_ROWS_SQL = CHAT_WORDS_CTES + """
 SELECT lower(substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-'
              || substr(h, 17, 4) || '-' || substr(h, 21, 12)) AS id,
