@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatstats.operators import catalog
 from chatstats.session import fresh_dir
 from chatstats.sources import tables
-from chatstats.sources.topic import read_topic_stream
+from chatstats.sources.topic import stored_topic_stream
 from chatstats.streaming import counting_service, windows
 
 WINDOW = "15 minutes"
@@ -31,7 +31,7 @@ FROM topic_records
 
 def _stream_inputs(spark: SparkSession, data_dir: str, name: str):
     dictionary = catalog.load_dictionary(tables.catalog_responses(spark, data_dir))
-    records = read_topic_stream(spark, tables.table_path(data_dir, "topic_records"))
+    records = stored_topic_stream(spark, data_dir)
     root = fresh_dir(spark, name)
     return dictionary, records, root, os.path.join(root, "_checkpoint")
 
@@ -87,7 +87,7 @@ def windowed_emote_counts_per_batch(spark: SparkSession, data_dir: str) -> DataF
 
 def chat_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic read as a stream and copied once per position."""
-    records = read_topic_stream(spark, tables.table_path(data_dir, "topic_records"))
+    records = stored_topic_stream(spark, data_dir)
     root = fresh_dir(spark, "topic_copy")
     out = os.path.join(root, "records")
     windows.start_topic_copy(

@@ -21,7 +21,9 @@ def read_topic_stream(
     topic: str | None = None,
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
+    """Stream topic records; ``path`` is a folder, ``file_glob`` picks files in it."""
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         reader = reader.option("subscribe", topic).option("startingOffsets", "earliest")
@@ -29,4 +31,11 @@ def read_topic_stream(
     reader = reader.schema(TOPIC_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(path)
+
+
+def stored_topic_stream(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
+    """The stored ``topic_records`` table of ``data_dir`` replayed as a stream."""
+    return read_topic_stream(spark, data_dir, file_glob="topic_records.parquet", **kwargs)
