@@ -14,8 +14,6 @@ the same task and later per-record aggregation needs no further shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +22,16 @@ from chatstats.functions import text
 POSITION = ["topic", "partition", "offset"]
 
 
-def dedupe_positions(df: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Keep one row per topic position (plus ``extra_keys``, e.g. word position).
+def dedupe_positions(df: DataFrame) -> DataFrame:
+    """Drop copies of rows read twice: one row per topic position (and word).
 
-    Rows sharing a position are copies, so which one survives does not matter.
+    Every column must be a function of the position columns in ``df`` (plus
+    ``pos`` for per-word rows), since rows sharing them come from copies of one
+    record. A plain ``distinct`` after hash-partitioning on the position is
+    then exact, and runs as a keys-only hash aggregate with no sort, unlike
+    ``dropDuplicates`` over string columns.
     """
-    return df.repartition(*POSITION).dropDuplicates([*POSITION, *extra_keys])
+    return df.repartition(*POSITION).distinct()
 
 
 def record_values(records: DataFrame) -> DataFrame:
@@ -66,22 +68,36 @@ def strip_envelope(records: DataFrame) -> DataFrame:
 def parsed_messages(records: DataFrame) -> DataFrame:
     """Chat records split into channel and message; narrow, not deduplicated.
 
-    Lines without 'PRIVMSG' are dropped; lines with no '#' or no space in the
-    body have no message and are dropped too (see ``parse_rejects``).
+    Lines without 'PRIVMSG' are dropped before decoding: the test runs on the
+    raw bytes, which is exact because repairing invalid UTF-8 never adds or
+    removes ASCII characters. Lines with no '#' or no space in the body get a
+    null message (see ``parse_rejects``); exploding words drops them for free,
+    and ``chat_messages`` filters them for the message table.
     """
-    chat = decoded_records(records).where(text.is_chat(F.col("line")))
+    chat = records.where(
+        F.col("value").isNotNull() & text.is_chat(F.col("value").cast("string"))
+    ).select(
+        *POSITION,
+        F.col("timestamp").alias("ts"),
+        text.decode_utf8(F.col("value")).alias("line"),
+    )
     with_body = chat.select(*POSITION, "ts", text.envelope_body(F.col("line")).alias("body"))
     return with_body.select(
         *POSITION,
         "ts",
         text.body_channel(F.col("body")).alias("channel"),
         text.body_message(F.col("body")).alias("message"),
-    ).where(F.col("message").isNotNull())
+    )
+
+
+def chat_messages(records: DataFrame) -> DataFrame:
+    """Parsed chat records that have a message; narrow, not deduplicated."""
+    return parsed_messages(records).where(F.col("message").isNotNull())
 
 
 def parse_chat(records: DataFrame) -> DataFrame:
     """The chat message table: one row per distinct usable chat record."""
-    return dedupe_positions(parsed_messages(records))
+    return dedupe_positions(chat_messages(records))
 
 
 def record_words(messages: DataFrame) -> DataFrame:
@@ -99,7 +115,7 @@ def tokenize(records: DataFrame) -> DataFrame:
     words = record_words(parsed_messages(records)).select(
         *POSITION, F.col("pos").cast("int").alias("pos"), "channel", "word"
     )
-    return dedupe_positions(words, ["pos"])
+    return dedupe_positions(words)
 
 
 def parse_rejects(records: DataFrame) -> DataFrame:

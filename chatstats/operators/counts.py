@@ -42,7 +42,7 @@ def match_emotes(records: DataFrame, dictionary: Dictionary) -> DataFrame:
         "channel",
         F.col("word").alias("emote"),
     )
-    return chat.dedupe_positions(matched, ["pos"])
+    return chat.dedupe_positions(matched)
 
 
 def emote_occurrences(records: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -53,9 +53,11 @@ def emote_occurrences(records: DataFrame, dictionary: Dictionary) -> DataFrame:
 def message_activity(records: DataFrame, dictionary: Dictionary) -> DataFrame:
     """One row per distinct chat message with its number of occurrences.
 
-    Each message is exploded into a header row (``pos = -1``) plus its
-    matching words, so one scan feeds both; after deduplication the rows of a
-    record share a task and are summed without another shuffle.
+    Each message is exploded into a header row (position 0, no word) plus its
+    words at positions 1..n, of which only matches are kept, so one scan feeds
+    both. After deduplication the rows of a record share a task and are summed
+    without another shuffle (time and channel depend on the position, so they
+    are grouping keys rather than aggregated values).
     """
     messages = chat.parsed_messages(records)
     header_and_words = F.concat(
@@ -72,11 +74,9 @@ def message_activity(records: DataFrame, dictionary: Dictionary) -> DataFrame:
         (F.col("pos") == 0) | F.col("_hit")
     )
     rows = marked.select(*POSITION, "ts", "channel", "pos", F.col("_hit").isNotNull().alias("hit"))
-    deduped = chat.dedupe_positions(rows, ["pos"])
-    return deduped.groupBy(*POSITION).agg(
-        F.first("ts").alias("ts"),
-        F.first("channel").alias("channel"),
-        F.count_if(F.col("hit")).alias("emotes"),
+    deduped = chat.dedupe_positions(rows)
+    return deduped.groupBy(*POSITION, "ts", "channel").agg(
+        F.count_if(F.col("hit")).alias("emotes")
     )
 
 
