@@ -6,30 +6,18 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 import time
 
-import duckdb
 import pytest
 
+from chatstats.session import build_session
+
+# Collected timestamps are converted with the process time zone; pin it to UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from chatstats.session import build_session  # noqa: E402
-
-STORED_TABLES = [
-    "topic_records",
-    "feed_lines",
-    "catalog_responses",
-    "directory_pages",
-    "channel_emote_history",
-    "emote_total_history",
-]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -63,54 +51,4 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
-
-
-def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in STORED_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("ts", v.isoformat())
-    if isinstance(v, dt.date):
-        return ("d", v.isoformat())
-    if isinstance(v, float):
-        return ("f", None if math.isnan(v) else round(v, 9))
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return ("b", bytes(v))
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    if isinstance(v, int) and not isinstance(v, bool):
-        return ("i", v)
-    return ("o", v)
-
-
-def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
-
-
-def assert_same_rows(df, data_dir: str, sql: str, columns: list[str] | None = None):
-    """The DataFrame and the DuckDB query return the same multiset of rows."""
-    spark_rows = [tuple(r) for r in df.collect()]
-    cols, duck = duck_rows(data_dir, sql)
-    if columns is not None:
-        assert list(df.columns) == columns
-    assert list(df.columns) == cols, (df.columns, cols)
-    left, right = normalized(spark_rows), normalized(duck)
-    assert len(left) == len(right), (len(left), len(right))
-    if left != right:
-        missing = [r for r in right if r not in set(left)][:5]
-        extra = [r for r in left if r not in set(right)][:5]
-        raise AssertionError(f"rows differ; only in SQL: {missing}; only in Spark: {extra}")
+    return os.path.join(data_root(), "odd")
