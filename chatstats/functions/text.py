@@ -47,31 +47,41 @@ def is_keepalive(line: Column, daemon: str = DEFAULT_DAEMON) -> Column:
 
 
 def envelope_body(line: Column) -> Column:
-    """The line from its first '#', minus the first ':' after it; null without '#'."""
+    """The line from its first '#', minus the first ':' after it; null without '#'.
+
+    One anchored replacement does the colon removal: ``^`` matches only at the
+    start of the tail, so at most one ':' goes, wherever it is.
+    """
     hash_pos = F.instr(line, "#")
-    tail = line.substr(hash_pos, F.length(line))
-    colon = F.instr(tail, ":")
-    without_colon = F.concat(
-        tail.substr(F.lit(1), colon - 1), tail.substr(colon + 1, F.length(tail))
-    )
-    return F.when(hash_pos > 0, F.when(colon > 0, without_colon).otherwise(tail))
+    return F.when(hash_pos > 0, F.regexp_replace(F.substr(line, hash_pos), r"^([^:]*):", "$1"))
+
+
+def has_message(line: Column) -> Column:
+    """True when the body would have a space, i.e. some '#' is followed by a space.
+
+    If the first '#' has a space after it, the pattern matches there; a match at
+    any later '#' also lies after the first one. The test may run on the raw
+    record bytes cast to text: repairing invalid UTF-8 never adds or removes
+    ASCII characters, so the answer is the same as on the decoded line.
+    """
+    return line.rlike("#[^ ]* ")
 
 
 def body_channel(body: Column) -> Column:
     """Text between '#' and the body's first space; null when there is no space."""
     space = F.instr(body, " ")
-    return F.when(space > 0, body.substr(F.lit(2), space - 2))
+    return F.when(space > 0, F.substr(body, F.lit(2), space - 2))
 
 
 def body_message(body: Column) -> Column:
     """Text after the body's first space (possibly empty); null without a space."""
     space = F.instr(body, " ")
-    return F.when(space > 0, body.substr(space + 1, F.length(body)))
+    return F.when(space > 0, F.substr(body, space + 1))
 
 
 def message_words(message: Column) -> Column:
     """Array of the message's non-empty words, split on U+0020 only."""
-    return F.filter(F.split(message, " "), lambda w: w != F.lit(""))
+    return F.array_remove(F.split(message, " "), "")
 
 
 def normalize_channel(display_name: Column) -> Column:

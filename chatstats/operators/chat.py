@@ -66,16 +66,18 @@ def strip_envelope(records: DataFrame) -> DataFrame:
 
 
 def parsed_messages(records: DataFrame) -> DataFrame:
-    """Chat records split into channel and message; narrow, not deduplicated.
-
-    Lines without 'PRIVMSG' are dropped before decoding: the test runs on the
-    raw bytes, which is exact because repairing invalid UTF-8 never adds or
-    removes ASCII characters. Lines with no '#' or no space in the body get a
-    null message (see ``parse_rejects``); exploding words drops them for free,
-    and ``chat_messages`` filters them for the message table.
+    """Usable chat records split into channel and message; narrow, not deduplicated.
+
+    Both tests run on the raw bytes before decoding, so unusable records cost
+    no decoding and the parse below is evaluated once per kept row: a filter on
+    the parsed ``message`` column would be pushed below the parse and inline it
+    many times over. Testing the raw bytes is exact because repairing invalid
+    UTF-8 never adds or removes ASCII characters. Records without a '#', or
+    without a space after it, are left out here (see ``parse_rejects``).
     """
+    raw = F.col("value").cast("string")
     chat = records.where(
-        F.col("value").isNotNull() & text.is_chat(F.col("value").cast("string"))
+        F.col("value").isNotNull() & text.is_chat(raw) & text.has_message(raw)
     ).select(
         *POSITION,
         F.col("timestamp").alias("ts"),
@@ -90,14 +92,9 @@ def parsed_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def chat_messages(records: DataFrame) -> DataFrame:
-    """Parsed chat records that have a message; narrow, not deduplicated."""
-    return parsed_messages(records).where(F.col("message").isNotNull())
-
-
 def parse_chat(records: DataFrame) -> DataFrame:
     """The chat message table: one row per distinct usable chat record."""
-    return dedupe_positions(chat_messages(records))
+    return dedupe_positions(parsed_messages(records))
 
 
 def record_words(messages: DataFrame) -> DataFrame:

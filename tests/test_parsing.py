@@ -122,6 +122,27 @@ def test_parser_matches_model_on_random_lines(spark):
         assert [w for _, w in sorted(words.get(i, []))] == expected[1], line
 
 
+def test_raw_byte_filter_agrees_with_decoded_lines(spark):
+    """Records with invalid UTF-8 next to '#', ':' and spaces parse as their decoded line."""
+    from chatstats.sources.tables import TOPIC_RECORDS
+    import datetime as dt
+
+    rnd = random.Random(7)
+    pieces = [b"#", b":", b" ", b"a", b"PRIVMSG", b"\xff", b"\xf0", b"\xe2\x82", b"\xc3", b"\xf0#", b"\xe2 ", b"\xc3:"]
+    values = [b"".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 12))) for _ in range(3000)]
+    rows = [(None, v, "t", 0, i, dt.datetime(2026, 11, 2), 0) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, TOPIC_RECORDS)
+    decoded = {r.offset: r.line for r in chat.decoded_records(records).collect()}
+    parsed = {r.offset: (r.channel, r.message) for r in chat.parse_chat(records).collect()}
+    for i in range(len(values)):
+        expected = _model(decoded[i])
+        if expected is None:
+            assert i not in parsed, values[i]
+        else:
+            assert parsed[i][0] == expected[0], values[i]
+            assert [w for w in parsed[i][1].split(" ") if w] == expected[1], values[i]
+
+
 def test_keepalive_pattern(spark):
     from chatstats.functions import text
 
