@@ -17,7 +17,7 @@ a channel that leaves and comes back starts again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatstats.functions import text
@@ -27,8 +27,8 @@ from chatstats.operators.counts import top_k
 
 ROSTER_SIZE = 10
 
-# Largest set of open roster stints joined by broadcast; a roster holds at
-# most n channels, so only an unusually large n goes past it.
+# Largest stint table, in (stint, hour) rows, joined by broadcast; past it
+# the gate shuffles both sides on (channel, hour).
 BROADCAST_MAX_STINTS = 1_000_000
 
 
@@ -204,6 +204,35 @@ def roster_churn(statuses: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+HOUR_US = 3_600_000_000
+
+
+def _hour_index(ts: Column) -> Column:
+    """Whole hours since the epoch."""
+    return F.floor(F.unix_micros(ts) / F.lit(HOUR_US))
+
+
+def stint_hours(intervals: DataFrame, last_hour: int) -> DataFrame:
+    """One row per stint and hour it covers: ``_ch, _h, valid_from, valid_to``.
+
+    Open stints (null ``valid_to``) are spread up to ``last_hour``, the hour of
+    the latest roster change; messages after it probe that hour instead (see
+    ``admit``), where every open stint is present.
+    """
+    stints = intervals.where(
+        F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
+    )
+    last_covered = F.coalesce(
+        _hour_index(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_hour)
+    )
+    return stints.select(
+        F.col("channel").alias("_ch"),
+        F.explode(F.sequence(_hour_index(F.col("valid_from")), last_covered)).alias("_h"),
+        "valid_from",
+        "valid_to",
+    )
+
+
 def admit(
     messages: DataFrame,
     intervals: DataFrame,
@@ -213,42 +242,36 @@ def admit(
     """Rows of ``messages`` whose channel was on the roster at their time.
 
     Intervals are half-open ``[valid_from, valid_to)``; a null ``valid_to``
-    means still in force. Closed stints are spread over the hours they cover
-    and joined on ``(channel, hour)``, so a channel with a large share of the
-    messages is split across many tasks instead of one. Open stints belong to
-    the last roster (at most n channels) and are broadcast behind a size check.
+    means still in force. ``intervals`` should be materialised (it is read
+    three times: two scalar aggregates and the join).
+
+    Each stint is keyed by ``(channel, hour)`` for every hour it covers, and a
+    message probes ``(channel, min(its hour, last_hour))``: a message after
+    the last roster change can only fall in an open stint, and every open
+    stint is keyed at ``last_hour``. So the messages are read once, in one
+    semi-join whose key has about one stint per probe. The stint table grows
+    with the roster history, not with chat volume; it is broadcast when its
+    counted size allows, else both sides are shuffled on ``(channel, hour)``,
+    which splits a hot channel by hour (and adaptive execution splits skewed
+    partitions further).
     """
-    hour = F.date_trunc("hour", F.col(ts_col))
-    keyed = messages.withColumn("_hour", hour)
-    closed = intervals.where(F.col("valid_to").isNotNull() & (F.col("valid_to") > F.col("valid_from")))
-    closed = closed.select(
-        F.col("channel").alias("_ch"),
-        "valid_from",
-        "valid_to",
-        F.explode(
-            F.sequence(
-                F.date_trunc("hour", "valid_from"),
-                F.date_trunc("hour", F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("_ih"),
-    )
-    in_closed = keyed.join(
-        closed,
-        (keyed[channel_col] == closed["_ch"])
-        & (keyed["_hour"] == closed["_ih"])
-        & (keyed[ts_col] >= closed["valid_from"])
-        & (keyed[ts_col] < closed["valid_to"]),
-        "left_semi",
-    )
-    open_stints = intervals.where(F.col("valid_to").isNull()).select(
-        F.col("channel").alias("_ch"), F.col("valid_from").alias("_from")
-    )
-    open_size = open_stints.count()
-    open_side = F.broadcast(open_stints) if open_size <= BROADCAST_MAX_STINTS else open_stints
-    in_open = keyed.join(
-        open_side,
-        (keyed[channel_col] == open_side["_ch"]) & (keyed[ts_col] >= open_side["_from"]),
+    last_hour = intervals.agg(
+        _hour_index(
+            F.max(F.greatest("valid_from", F.coalesce("valid_to", "valid_from")))
+        ).alias("h")
+    ).first()["h"]
+    if last_hour is None:
+        return messages.where(F.lit(False))
+    keyed_stints = stint_hours(intervals, last_hour)
+    size = keyed_stints.count()
+    side = F.broadcast(keyed_stints) if size <= BROADCAST_MAX_STINTS else keyed_stints
+    probe = messages.withColumn("_h", F.least(_hour_index(F.col(ts_col)), F.lit(last_hour)))
+    admitted = probe.join(
+        side,
+        (probe[channel_col] == side["_ch"])
+        & (probe["_h"] == side["_h"])
+        & (probe[ts_col] >= side["valid_from"])
+        & (side["valid_to"].isNull() | (probe[ts_col] < side["valid_to"])),
         "left_semi",
     )
-    return in_closed.unionByName(in_open).drop("_hour")
+    return admitted.drop("_h")

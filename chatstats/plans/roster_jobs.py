@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatstats.operators import chat, counts, roster
 from chatstats.plans.counting import CHAT_WORDS_CTES, load_inputs
-from chatstats.session import fresh_dir
+from chatstats.session import fresh_dir, materialize
 from chatstats.sinks import topic as topic_sink
 from chatstats.sources import tables
 from chatstats.streaming import roster_service
@@ -266,7 +266,8 @@ def roster_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roster.roster_intervals(_statuses(_pages(spark, data_dir)))
+    """Roster stints, computed once per job and read back by the gate."""
+    return materialize(roster.roster_intervals(_statuses(_pages(spark, data_dir))))
 
 
 def roster_gate(spark: SparkSession, data_dir: str) -> DataFrame:

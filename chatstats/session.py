@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -80,3 +80,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    For small derived tables that a job reads several times (such as the
+    roster history), so they are computed once. The data lives in the folder
+    named by ``spark.checkpoint.dir``, so losing an executor loses nothing.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -80,6 +80,36 @@ def test_gate_admits_only_while_on_roster(spark):
     assert admitted == want
 
 
+@pytest.mark.parametrize("broadcast_limit", [1_000_000, 0])
+def test_gate_matches_brute_force(spark, monkeypatch, broadcast_limit):
+    """Open, closed, sub-hour and hour-aligned stints against a direct check."""
+    monkeypatch.setattr(roster, "BROADCAST_MAX_STINTS", broadcast_limit)
+    base = dt.datetime(2026, 11, 2, 10, 0)
+    h = dt.timedelta(hours=1)
+    m = dt.timedelta(minutes=1)
+    stints = [
+        ("a", base, base + 2 * h),  # ends on an hour boundary
+        ("a", base + 2 * h + 10 * m, base + 2 * h + 20 * m),  # inside one hour
+        ("a", base + 5 * h + 30 * m, None),  # still on the roster
+        ("b", base + 30 * m, base + 30 * m),  # empty stint
+        ("b", base + 3 * h, base + 4 * h + 1 * m),
+        ("c", base + 1 * h, None),
+    ]
+    intervals = spark.createDataFrame(stints, "channel string, valid_from timestamp, valid_to timestamp")
+    # Made-up message times every 7 minutes, from before the first stint to
+    # well after the last roster change, for channels on and off the roster.
+    times = [base - h + 7 * m * i for i in range(150)]
+    msgs = [(ch, t) for ch in ("a", "b", "c", "d", None) for t in times]
+    df = spark.createDataFrame(msgs, "channel string, ts timestamp")
+    got = sorted((r.channel, r.ts) for r in roster.admit(df, intervals).collect())
+    want = sorted(
+        (ch, t)
+        for ch, t in msgs
+        if any(ch == c and f <= t and (e is None or t < e) for c, f, e in stints)
+    )
+    assert got == want
+
+
 def test_intervals_and_open_stints(spark):
     pages = _golden_pages(spark)
     statuses = roster.roster_statuses(roster.top_channels(pages, 3), roster.kept_snapshots(pages))
