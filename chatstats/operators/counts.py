@@ -208,23 +208,14 @@ def messages_per_channel_hourly(activity: DataFrame) -> DataFrame:
 def chat_sessions(activity: DataFrame, gap_minutes: int = 5) -> DataFrame:
     """Per channel, bursts of messages separated by more than ``gap`` of quiet.
 
-    Both ordered scans are bucketed by hour (see ``sequence``), so a channel
-    with a large share of all messages is still spread over many tasks.
+    The ordered pass is bucketed by hour (see ``sequence.session_starts``), so
+    a channel with a large share of all messages is still spread over many
+    tasks; the per-session totals then use partial aggregation.
     """
-    gap_us = gap_minutes * 60_000_000
     order = ["ts", *POSITION]
-    bucket = sequence.hour_bucket("ts")
-    with_prev = sequence.max_before(activity, ["channel"], order, "ts", bucket, "prev_ts")
-    flagged = with_prev.withColumn(
-        "start_ts",
-        F.when(
-            F.col("prev_ts").isNull()
-            | ((F.unix_micros("ts") - F.unix_micros("prev_ts")) > gap_us),
-            F.col("ts"),
-        ),
-    )
-    assigned = sequence.max_before(
-        flagged, ["channel"], order, "start_ts", bucket, "session_start", inclusive=True
+    assigned = sequence.session_starts(
+        activity, ["channel"], order, "ts", gap_minutes * 60_000_000,
+        sequence.hour_bucket("ts"), "session_start",
     )
     return assigned.groupBy("channel", "session_start").agg(
         (F.max("ts") + F.make_interval(mins=F.lit(gap_minutes))).alias("session_end"),

@@ -88,6 +88,65 @@ def min_after(
     return _scan(df, keys, order, value, bucket, out, forward=False, inclusive=inclusive)
 
 
+def session_starts(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    ts: str,
+    gap_us: int,
+    bucket: Column,
+    out: str,
+) -> DataFrame:
+    """Start time of each row's session: sessions close after more than ``gap_us`` of quiet.
+
+    A row starts a session when it is the key's first row or comes more than
+    ``gap_us`` after the previous row. One ordered pass inside each
+    ``(key, bucket)`` group finds the local starts; a per-bucket summary
+    (first and last time, latest local start) then carries two values across
+    buckets with windows over one row per bucket: the previous bucket's last
+    time, which decides whether a bucket's first row starts a session, and
+    the latest session start of the earlier buckets, for rows that belong to
+    a session begun before their bucket.
+    """
+    part = [*keys, _BUCKET]
+    staged = df.withColumn(_BUCKET, bucket)
+    inner = Window.partitionBy(*part).orderBy(*order)
+    local_prev = F.lag(ts).over(inner)
+    gap = F.unix_micros(F.col(ts)) - F.unix_micros(local_prev)
+    staged = staged.withColumn(
+        "_local_start", F.when(local_prev.isNotNull() & (gap > gap_us), F.col(ts))
+    ).withColumn(
+        "_run_start",
+        F.max("_local_start").over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+
+    summary = staged.groupBy(*part).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_local_start").alias("_last_local")
+    )
+    across = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BUCKET)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_prev_last", F.max("_last").over(earlier))
+    summary = summary.withColumn(
+        "_first_starts",
+        F.col("_prev_last").isNull()
+        | ((F.unix_micros("_first") - F.unix_micros("_prev_last")) > gap_us),
+    ).withColumn(
+        "_bucket_start",
+        F.coalesce(F.col("_last_local"), F.when(F.col("_first_starts"), F.col("_first"))),
+    )
+    summary = summary.withColumn("_carry", F.max("_bucket_start").over(earlier)).select(
+        *part, "_first", "_first_starts", "_carry"
+    )
+
+    joined = staged.join(summary, part, "left")
+    start = F.coalesce(
+        F.col("_run_start"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_carry")
+    )
+    return joined.withColumn(out, start).drop(
+        _BUCKET, "_local_start", "_run_start", "_first", "_first_starts", "_carry"
+    )
+
+
 def hour_bucket(ts: str | Column) -> Column:
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(col) / F.lit(3_600_000_000))

@@ -105,3 +105,30 @@ def test_retried_rows_are_removed(spark):
     df = spark.createDataFrame(rows, tables.CHANNEL_EMOTE_HISTORY)
     kept = {r.id for r in history.drop_retried(df, ["emote", "channel"]).collect()}
     assert kept == {"a", "c", "d", "e"}
+
+
+def test_session_starts_match_brute_force(spark):
+    """Long sessions over many hours, gaps equal to the limit, ties and several keys."""
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 11, 2)
+    rows = []
+    for key in ["hot", "quiet", "tied"]:
+        t = base
+        for i in range(400):
+            step = rnd.choice([0, 30, 60, 299, 300, 301, 900, 7200]) if key != "tied" else rnd.choice([0, 0, 300, 301])
+            t = t + dt.timedelta(seconds=step)
+            rows.append((key, t, i))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, seq int")
+    got = sequence.session_starts(
+        df, ["k"], ["ts", "seq"], "ts", 300 * 1_000_000, sequence.hour_bucket("ts"), "start"
+    )
+    got = {(r.k, r.seq): r.start for r in got.collect()}
+    want = {}
+    for key in ["hot", "quiet", "tied"]:
+        prev, start = None, None
+        for k, ts, seq in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])):
+            if prev is None or (ts - prev).total_seconds() > 300:
+                start = ts
+            want[(k, seq)] = start
+            prev = ts
+    assert got == want
