@@ -17,7 +17,7 @@ a channel that leaves and comes back starts again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatstats.functions import text
@@ -204,14 +204,6 @@ def roster_churn(statuses: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-HOUR_US = 3_600_000_000
-
-
-def _hour_index(ts: Column) -> Column:
-    """Whole hours since the epoch."""
-    return F.floor(F.unix_micros(ts) / F.lit(HOUR_US))
-
-
 def stint_hours(intervals: DataFrame, last_hour: int) -> DataFrame:
     """One row per stint and hour it covers: ``_ch, _h, valid_from, valid_to``.
 
@@ -222,12 +214,9 @@ def stint_hours(intervals: DataFrame, last_hour: int) -> DataFrame:
     stints = intervals.where(
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
     )
-    last_covered = F.coalesce(
-        _hour_index(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_hour)
-    )
     return stints.select(
         F.col("channel").alias("_ch"),
-        F.explode(F.sequence(_hour_index(F.col("valid_from")), last_covered)).alias("_h"),
+        F.explode(sequence.covered_hours("valid_from", "valid_to", last_hour)).alias("_h"),
         "valid_from",
         "valid_to",
     )
@@ -255,17 +244,13 @@ def admit(
     which splits a hot channel by hour (and adaptive execution splits skewed
     partitions further).
     """
-    last_hour = intervals.agg(
-        _hour_index(
-            F.max(F.greatest("valid_from", F.coalesce("valid_to", "valid_from")))
-        ).alias("h")
-    ).first()["h"]
+    last_hour = sequence.last_change_hour(intervals)
     if last_hour is None:
         return messages.where(F.lit(False))
     keyed_stints = stint_hours(intervals, last_hour)
     size = keyed_stints.count()
     side = F.broadcast(keyed_stints) if size <= BROADCAST_MAX_STINTS else keyed_stints
-    probe = messages.withColumn("_h", F.least(_hour_index(F.col(ts_col)), F.lit(last_hour)))
+    probe = messages.withColumn("_h", F.least(sequence.hour_index(ts_col), F.lit(last_hour)))
     admitted = probe.join(
         side,
         (probe[channel_col] == side["_ch"])

@@ -155,3 +155,31 @@ def hour_bucket(ts: str | Column) -> Column:
 def day_bucket(ts: str | Column) -> Column:
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(col) / F.lit(86_400_000_000))
+
+
+HOUR_US = 3_600_000_000
+
+
+def hour_index(ts: str | Column) -> Column:
+    """Whole hours since the epoch."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(col) / F.lit(HOUR_US))
+
+
+def covered_hours(valid_from: str, valid_to: str, last_hour: int) -> Column:
+    """Hour indexes a half-open span ``[valid_from, valid_to)`` touches.
+
+    A span still open (null ``valid_to``) runs up to ``last_hour``; rows later
+    than that probe ``last_hour`` itself (``least(hour_index(ts), last_hour)``),
+    so an open span is found for them without listing unbounded hours.
+    """
+    last_covered = F.coalesce(
+        hour_index(F.col(valid_to) - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_hour)
+    )
+    return F.sequence(hour_index(valid_from), last_covered)
+
+
+def last_change_hour(spans: DataFrame, valid_from: str = "valid_from", valid_to: str = "valid_to"):
+    """Hour index of the latest span boundary, or None for no spans (one scalar aggregate)."""
+    latest = F.max(F.greatest(F.col(valid_from), F.coalesce(F.col(valid_to), F.col(valid_from))))
+    return spans.agg(hour_index(latest).alias("h")).first()["h"]

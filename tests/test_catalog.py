@@ -77,3 +77,16 @@ def test_changes_between_versions(spark):
     rows = catalogs.global_set_changes(catalog_frame(spark, bodies)).collect()
     got = sorted((r.response_id, r.code, r.change) for r in rows)
     assert got == [(3, "A", "removed"), (3, "C", "added"), (4, "B", "removed"), (4, "C", "removed")]
+
+
+def test_versioned_counts_same_with_and_without_broadcast(spark, sf0001, monkeypatch):
+    from chatstats.operators import catalog as catalog_ops
+    from chatstats.plans import catalogs
+
+    def rows():
+        return sorted(tuple(r) for r in catalogs.versioned_emote_counts(spark, sf0001).collect())
+
+    broadcast = rows()
+    monkeypatch.setattr(catalog_ops, "BROADCAST_MAX_CODES", 0)
+    assert rows() == broadcast
+    assert broadcast
