@@ -132,3 +132,10 @@ def test_session_starts_match_brute_force(spark):
             want[(k, seq)] = start
             prev = ts
     assert got == want
+
+
+def test_task_summaries_hold_at_most_k_counters(spark, sf001):
+    occ = counting.occurrences(spark, sf001).repartition(6)
+    k = 5
+    sizes = approx.task_summaries(occ, k).groupBy("_task").count().collect()
+    assert sizes and all(r["count"] <= k for r in sizes)
