@@ -17,8 +17,13 @@ simply add a delta to their (older) hour; nothing is dropped. The tables that
 readers see sum the deltas per key (``channel_counts`` / ``total_counts``);
 ``compact`` folds the deltas into one snapshot when they pile up.
 
-State grows with the number of distinct positions; use the RocksDB state
-store provider for large topics.
+Step 2 keeps one state key per occurrence, so its state grows with the
+topic. It is needed where copies of a record can arrive (replaying stored
+topic dumps that repeat segments); the Kafka source, with a checkpoint,
+already reads every offset exactly once per query, so a live topic runs with
+``dedupe=False`` and keeps no state at all. Where deduplication is on, use the
+RocksDB state store provider for large topics. A watermark would bound the
+state but drop records produced hours late, which must still count.
 """
 
 from __future__ import annotations
@@ -36,13 +41,13 @@ CHANNEL_DELTAS = "channel_deltas"
 TOTAL_DELTAS = "total_deltas"
 
 
-def new_occurrences(stream: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Occurrences of a record stream, each topic position and word counted once."""
+def new_occurrences(stream: DataFrame, dictionary: Dictionary, dedupe: bool = True) -> DataFrame:
+    """Occurrences of a record stream; with ``dedupe``, each topic position and word once."""
     words = chat.record_words(chat.parsed_messages(stream))
     matched = dictionary.keep_matches(words, "word").select(
         *chat.POSITION, "pos", "ts", "channel", F.col("word").alias("emote")
     )
-    return matched.dropDuplicates([*chat.POSITION, "pos"])
+    return matched.dropDuplicates([*chat.POSITION, "pos"]) if dedupe else matched
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -83,8 +88,9 @@ class CountingService:
         checkpoint: str,
         available_now: bool = False,
         interval: str = "10 seconds",
+        dedupe: bool = True,
     ) -> StreamingQuery:
-        occ = new_occurrences(records, self.dictionary)
+        occ = new_occurrences(records, self.dictionary, dedupe)
         writer = (
             occ.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", checkpoint)

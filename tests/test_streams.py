@@ -120,3 +120,18 @@ def test_watermark_emits_final_rows_only(spark, sf001, tmp_path):
     assert joined.where(F.col("exact").isNull() | (F.col("count") > F.col("exact"))).count() == 0
     assert emitted.groupBy("window_start", "channel", "emote").count().where("count > 1").count() == 0
     assert emitted.count() > 0.9 * exact.count()
+
+
+def test_stream_without_dedupe_state_counts_a_copy_free_topic_exactly(spark, sf0001, tmp_path):
+    """A topic whose offsets arrive once (as from the Kafka source) needs no dedupe state."""
+    distinct_records = tables.topic_records(spark, sf0001).dropDuplicates(["topic", "partition", "offset"])
+    d = catalog.load_dictionary(tables.catalog_responses(spark, sf0001))
+    occ = counts.emote_occurrences(distinct_records, d)
+    want = counts.stamp_channel_rows(counts.hourly_channel_counts(occ))
+    incoming = tmp_path / "incoming"
+    distinct_records.write.parquet(str(incoming / "all"))
+    root = str(tmp_path / "service")
+    service = counting_service.CountingService(d, root)
+    stream = read_topic_stream(spark, str(incoming / "*"))
+    service.start(stream, str(tmp_path / "ckpt"), available_now=True, dedupe=False).awaitTermination()
+    assert _same(counting_service.channel_counts(spark, root), want)
