@@ -115,6 +115,24 @@ def daily_totals(occ: DataFrame) -> DataFrame:
     )
 
 
+def first_seen(occ: DataFrame) -> DataFrame:
+    """Per channel and emote: the earliest record time it occurs at, and its occurrences."""
+    return occ.groupBy("channel", "emote").agg(
+        F.min("ts").alias("first_seen"), F.count(F.lit(1)).alias("count")
+    )
+
+
+def daily_diversity(occ: DataFrame) -> DataFrame:
+    """Per day and channel: distinct emotes used and total occurrences.
+
+    Counted from the per-emote daily counts, so the distinct count is a plain
+    row count after one partially aggregated shuffle.
+    """
+    return daily_channel_counts(occ).groupBy("day", "channel").agg(
+        F.count(F.lit(1)).alias("emotes"), F.sum("count").cast("bigint").alias("occurrences")
+    )
+
+
 def windowed_counts(occ: DataFrame, interval: str) -> DataFrame:
     """Per-channel counts in tumbling event-time windows aligned to the epoch.
 

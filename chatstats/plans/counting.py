@@ -194,6 +194,16 @@ FROM (SELECT md5(concat_ws(' ', strftime(window_start, '%Y-%m-%dT%H:%M:%S.%fZ'),
             FROM occ GROUP BY ALL))
 """
 
+EMOTE_FIRST_SEEN_SQL = CHAT_WORDS_CTES + """
+SELECT channel, emote, min(ts) AS first_seen, count(*)::BIGINT AS "count" FROM occ GROUP BY ALL
+"""
+
+DAILY_CHANNEL_DIVERSITY_SQL = CHAT_WORDS_CTES + """
+SELECT CAST(ts AS DATE) AS day, channel, count(DISTINCT emote)::BIGINT AS emotes,
+       count(*)::BIGINT AS occurrences
+FROM occ GROUP BY ALL
+"""
+
 WEEK_OVER_WEEK_SQL = CHAT_WORDS_CTES + """
 SELECT emote, coalesce(l.last_week, 0)::BIGINT AS last_week, coalesce(t.this_week, 0)::BIGINT AS this_week
 FROM (SELECT emote, sum("count") AS last_week FROM emote_total_history GROUP BY emote) l
@@ -304,3 +314,13 @@ def week_over_week_emotes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("last_week", F.lit(0)).cast("bigint").alias("last_week"),
         F.coalesce("this_week", F.lit(0)).cast("bigint").alias("this_week"),
     )
+
+
+def emote_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each emote was first used in each channel over the stored topic."""
+    return counts.first_seen(occurrences(spark, data_dir))
+
+
+def channel_emote_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct emotes and occurrences per channel and day."""
+    return counts.daily_diversity(occurrences(spark, data_dir))

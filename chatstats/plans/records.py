@@ -24,6 +24,9 @@ OFFSET_BUCKET = 1 << 20
 
 LATE_AFTER_US = 10 * 60 * 1_000_000
 
+# A producer retry re-sends a line within a few seconds of the first send.
+RESEND_WITHIN_US = 10 * 1_000_000
+
 DECODED_RECORD_VALUES_SQL = """
 SELECT CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS line,
        timezone('UTC', "timestamp") AS ts
@@ -85,6 +88,19 @@ SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
 FROM m WHERE epoch_us(prev_max) - epoch_us("timestamp") > 600000000
 """
 
+RESENT_RECORDS_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value
+  FROM topic_records WHERE value IS NOT NULL),
+p AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, value ORDER BY "timestamp", "partition", "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_ts
+  FROM r)
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       (epoch_us("timestamp") - epoch_us(prev_ts))::BIGINT AS gap_us
+FROM p WHERE epoch_us("timestamp") - epoch_us(prev_ts) <= 10000000
+"""
+
 __all__ = ["MESSAGE_TABLE_SQL", "MESSAGE_WORDS_SQL"]
 
 
@@ -146,3 +162,36 @@ def late_records(records: DataFrame, threshold_us: int = LATE_AFTER_US) -> DataF
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records produced over ten minutes before an earlier-offset record of their partition."""
     return late_records(tables.topic_records(spark, data_dir))
+
+
+def resent_records(records: DataFrame, within_us: int = RESEND_WITHIN_US) -> DataFrame:
+    """Records repeating the exact line of a record sent at most ``within`` earlier.
+
+    Producer retries re-send a line at a new offset a few seconds later, so it
+    counts twice; exact copies of one position (segments read twice) are not
+    re-sends and collapse first. Per topic and line value, the latest earlier
+    send time comes from an ordered scan bucketed by hour, so a line repeated
+    very often is still spread over many tasks, and no pairs are formed.
+    Copies of a position share the line and the hour, so collapsing them
+    reuses the scan's partitioning instead of adding a shuffle.
+    """
+    bucket = sequence.hour_bucket("timestamp")
+    keys = ["topic", "value"]
+    positions = (
+        records.where(F.col("value").isNotNull())
+        .select(*chat.POSITION, "timestamp", "value", bucket.alias("_b"))
+        .repartition(*keys, "_b")
+        .distinct()
+    )
+    scanned = sequence.max_before(
+        positions, keys, ["timestamp", "partition", "offset"], "timestamp", F.col("_b"), "_prev"
+    )
+    gap = F.unix_micros("timestamp") - F.unix_micros("_prev")
+    return scanned.where(F.col("_prev").isNotNull() & (gap <= within_us)).select(
+        *chat.POSITION, "timestamp", gap.alias("gap_us")
+    )
+
+
+def resent_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records the producer sent again within ten seconds, with the gap."""
+    return resent_records(tables.topic_records(spark, data_dir))

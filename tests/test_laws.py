@@ -139,3 +139,33 @@ def test_task_summaries_hold_at_most_k_counters(spark, sf001):
     k = 5
     sizes = approx.task_summaries(occ, k).groupBy("_task").count().collect()
     assert sizes and all(r["count"] <= k for r in sizes)
+
+
+def test_resent_records_match_brute_force(spark):
+    """Copies of a position, one line repeated across hours, ties, and unique lines."""
+    from chatstats.sources.tables import TOPIC_RECORDS
+
+    rnd = random.Random(5)
+    base = dt.datetime(2026, 11, 2, 23, 0)
+    # Made-up chat values: a few repeated lines and many unique ones.
+    values = [b"hot line"] * 5 + [b"x%d" % i for i in range(40)]
+    rows, seen = [], []
+    offset = 0
+    for _ in range(600):
+        ts = base + dt.timedelta(seconds=rnd.choice([0, 3, 9, 10, 11, 40]) * rnd.randint(0, 300))
+        row = (None, rnd.choice(values), "t", rnd.randint(0, 2), offset, ts, 0)
+        offset += 1
+        rows.append(row)
+        seen.append(row)
+        if rnd.random() < 0.1:
+            rows.append(row)  # the same position read twice
+    df = spark.createDataFrame(rows, TOPIC_RECORDS)
+    got = {(r.partition, r.offset): r.gap_us for r in records.resent_records(df).collect()}
+    want = {}
+    for r in seen:
+        earlier = [x[5] for x in seen if x[1] == r[1] and (x[5], x[3], x[4]) < (r[5], r[3], r[4])]
+        if earlier:
+            gap = int((r[5] - max(earlier)).total_seconds() * 1_000_000)
+            if gap <= 10_000_000:
+                want[(r[3], r[4])] = gap
+    assert got == want
