@@ -205,7 +205,7 @@ def roster_churn(statuses: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def stint_hours(intervals: DataFrame, last_hour: int) -> DataFrame:
-    """One row per stint and hour it covers: ``_ch, _h, valid_from, valid_to``.
+    """One row per stint and hour it covers: ``_ch, _h, valid_from, valid_to, _hit``.
 
     Open stints (null ``valid_to``) are spread up to ``last_hour``, the hour of
     the latest roster change; messages after it probe that hour instead (see
@@ -219,6 +219,7 @@ def stint_hours(intervals: DataFrame, last_hour: int) -> DataFrame:
         F.explode(sequence.covered_hours("valid_from", "valid_to", last_hour)).alias("_h"),
         "valid_from",
         "valid_to",
+        F.lit(True).alias("_hit"),
     )
 
 
@@ -244,19 +245,49 @@ def admit(
     which splits a hot channel by hour (and adaptive execution splits skewed
     partitions further).
     """
+    keyed = _keyed_stints(messages, intervals, channel_col, ts_col)
+    if keyed is None:
+        return messages.where(F.lit(False))
+    probe, side, cond = keyed
+    return probe.join(side, cond, "left_semi").drop("_h")
+
+
+def _keyed_stints(messages: DataFrame, intervals: DataFrame, channel_col: str, ts_col: str):
+    """Probe side, stint side (broadcast if small) and join condition, or None without stints."""
     last_hour = sequence.last_change_hour(intervals)
     if last_hour is None:
-        return messages.where(F.lit(False))
+        return None
     keyed_stints = stint_hours(intervals, last_hour)
     size = keyed_stints.count()
     side = F.broadcast(keyed_stints) if size <= BROADCAST_MAX_STINTS else keyed_stints
     probe = messages.withColumn("_h", F.least(sequence.hour_index(ts_col), F.lit(last_hour)))
-    admitted = probe.join(
-        side,
+    cond = (
         (probe[channel_col] == side["_ch"])
         & (probe["_h"] == side["_h"])
         & (probe[ts_col] >= side["valid_from"])
-        & (side["valid_to"].isNull() | (probe[ts_col] < side["valid_to"])),
-        "left_semi",
+        & (side["valid_to"].isNull() | (probe[ts_col] < side["valid_to"]))
+    )
+    return probe, side, cond
+
+
+def mark_admitted(
+    messages: DataFrame,
+    intervals: DataFrame,
+    channel_col: str = "channel",
+    ts_col: str = "ts",
+    out: str = "on_roster",
+) -> DataFrame:
+    """All rows of ``messages`` with a boolean ``out``: was the channel on the roster then.
+
+    The same keyed join as ``admit``, as a left join: one channel's stints
+    never overlap (starts and stops alternate), so a message matches at most
+    one stint-hour row and no row is repeated.
+    """
+    keyed = _keyed_stints(messages, intervals, channel_col, ts_col)
+    if keyed is None:
+        return messages.withColumn(out, F.lit(False))
+    probe, side, cond = keyed
+    joined = probe.join(side, cond, "left")
+    return joined.select(
+        *[probe[c] for c in messages.columns], F.coalesce(side["_hit"], F.lit(False)).alias(out)
     )
-    return admitted.drop("_h")

@@ -160,6 +160,14 @@ SELECT date_trunc('hour', o.ts) AS window_start, o.channel, o.emote, count(*)::B
 FROM occ o JOIN admitted a USING (topic, "partition", "offset") GROUP BY ALL
 """
 
+ROSTER_COVERAGE_SQL = _GATE_CTES + """
+SELECT m.channel, CAST(m.ts AS DATE) AS day, count(*)::BIGINT AS messages,
+       count(a.channel)::BIGINT AS on_roster,
+       count(a.channel)::DOUBLE / count(*) AS share
+FROM messages m LEFT JOIN admitted a USING (topic, "partition", "offset")
+GROUP BY ALL
+"""
+
 FORWARDED_LINES_SQL = ROSTER_CTES + """
 SELECT f.line_id, f.feed, timezone('UTC', f.received_ts) AS received_ts, f.line
 FROM feed_lines f
@@ -292,3 +300,23 @@ def chat_forwarding(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "chat_topic")
     topic_sink.publish_lines(admitted, path=out)
     return admitted.select("line_id", "feed", "received_ts", "line")
+
+
+def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and day: chat messages, those sent while on the roster, and their share.
+
+    Every message is marked in one pass (``roster.mark_admitted``), so the
+    topic is parsed once and both counts come from one aggregation.
+    """
+    messages = chat.parse_chat(tables.topic_records(spark, data_dir))
+    marked = roster.mark_admitted(messages, _intervals(spark, data_dir))
+    counted = marked.groupBy("channel", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("on_roster").alias("on_roster")
+    )
+    return counted.select(
+        "channel",
+        "day",
+        F.col("messages").cast("bigint").alias("messages"),
+        F.col("on_roster").cast("bigint").alias("on_roster"),
+        (F.col("on_roster") / F.col("messages")).alias("share"),
+    )

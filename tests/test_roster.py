@@ -108,6 +108,9 @@ def test_gate_matches_brute_force(spark, monkeypatch, broadcast_limit):
         if any(ch == c and f <= t and (e is None or t < e) for c, f, e in stints)
     )
     assert got == want
+    marked = [(r.channel, r.ts, r.on_roster) for r in roster.mark_admitted(df, intervals).collect()]
+    assert len(marked) == len(msgs)
+    assert sorted((ch, t) for ch, t, on in marked if on) == want
 
 
 def test_intervals_and_open_stints(spark):
