@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatstats.operators import roster
+from chatstats.session import materialize
 from chatstats.sinks.tables import read_if_exists
 from chatstats.sources.tables import DIRECTORY_PAGES
 
@@ -52,6 +53,7 @@ def refresh_roster(spark: SparkSession, pages: DataFrame, root: str, n: int = ro
     new_snaps = roster.kept_snapshots(pages)
     if last_ts is not None:
         new_snaps = new_snaps.where(F.col("snapshot_ts") > F.lit(last_ts))
+    new_snaps = materialize(new_snaps)
     bounds = new_snaps.agg(F.min("snapshot_ts"), F.count(F.lit(1))).first()
     if not bounds[1]:
         return 0
@@ -59,8 +61,16 @@ def refresh_roster(spark: SparkSession, pages: DataFrame, root: str, n: int = ro
 
     new_pages = pages.join(new_snaps, "snapshot_ts", "left_semi")
     new_rosters = roster.top_channels(new_pages, n)
+    _write_increment(
+        new_rosters.select("snapshot_ts", "channel", F.col("rank").alias("position")),
+        paths["rosters"],
+        increment,
+    )
+    # The statuses diff the rosters just written (read back, not recomputed)
+    # against the last stored roster before this increment.
+    written = spark.read.parquet(paths["rosters"]).where(F.col("increment") == F.lit(increment))
     snaps_all = new_snaps
-    rosters_all = new_rosters.select("snapshot_ts", "channel")
+    rosters_all = written.select("snapshot_ts", "channel")
     if last_ts is not None:
         seed = spark.read.parquet(paths["rosters"]).where(F.col("snapshot_ts") == F.lit(last_ts))
         snaps_all = snaps_all.unionByName(stored.where(F.col("snapshot_ts") == F.lit(last_ts)).select("snapshot_ts"))
@@ -69,11 +79,6 @@ def refresh_roster(spark: SparkSession, pages: DataFrame, root: str, n: int = ro
     if last_ts is not None:
         statuses = statuses.where(F.col("snapshot_ts") > F.lit(last_ts))
 
-    _write_increment(
-        new_rosters.select("snapshot_ts", "channel", F.col("rank").alias("position")),
-        paths["rosters"],
-        increment,
-    )
     _write_increment(statuses, paths["statuses"], increment)
     _write_increment(new_snaps, paths["snapshots"], increment)
     return int(bounds[1])
