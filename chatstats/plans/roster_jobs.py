@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatstats.functions import times
 from chatstats.operators import chat, counts, roster
 from chatstats.plans.counting import CHAT_WORDS_CTES, load_inputs
 from chatstats.session import fresh_dir, materialize
@@ -250,8 +251,8 @@ def channel_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time on the roster per channel (open stints end at the last kept snapshot)."""
     pages = _pages(spark, data_dir)
     stints = roster.roster_intervals(_statuses(pages))
-    last_kept = roster.kept_snapshots(pages).agg(F.max("snapshot_ts")).first()[0]
-    end = F.coalesce(F.col("valid_to"), F.lit(last_kept).cast("timestamp"))
+    last_kept = roster.kept_snapshots(pages).agg(times.as_micros(F.max("snapshot_ts"))).first()[0]
+    end = F.coalesce(F.col("valid_to"), times.micros_lit(last_kept))
     micros = F.unix_micros(end) - F.unix_micros("valid_from")
     return stints.groupBy("channel").agg(
         F.count(F.lit(1)).alias("stints"),

@@ -14,8 +14,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from chatstats.functions import times
+from chatstats.session import materialize
+
 CHANNEL_COUNTS_TABLE = "channel_emote_occurrences"
 TOTAL_COUNTS_TABLE = "emote_occurrences"
 
@@ -47,17 +51,36 @@ def append_new_rows(
     path: str,
     key: str = "id",
     fmt: str = "parquet",
+    time_col: str | None = "timestamp",
 ) -> DataFrame:
     """Append rows whose ``key`` is not yet in the table at ``path``; return the table.
 
-    The anti-join reads only the key column of the existing table. Appending
-    never deletes files, so reading the table while appending to it is safe.
+    Appending never deletes files, so reading the table while appending to it
+    is safe. The count tables' ids are derived from the row's window, so a
+    new row can only collide with stored rows of the same ``time_col``: the
+    new rows are materialised once, their time bounds read, and only stored
+    rows inside those bounds (a filter that reaches the scan, so Parquet
+    statistics skip older files) take part in the anti-join, on
+    ``(time_col, key)``. Without a ``time_col`` every stored key is checked.
     """
     existing = read_if_exists(spark, path, fmt)
-    if existing is None:
-        fresh = rows.dropDuplicates([key])
-    else:
-        fresh = rows.dropDuplicates([key]).join(existing.select(key), key, "left_anti")
+    fresh = rows.dropDuplicates([key])
+    if existing is not None:
+        bounded = time_col is not None and time_col in rows.columns and time_col in existing.columns
+        if bounded:
+            fresh = materialize(fresh)
+            lo, hi = fresh.agg(
+                times.as_micros(F.min(time_col)), times.as_micros(F.max(time_col))
+            ).first()
+            if lo is None:
+                stored = existing.select(time_col, key).where(F.lit(False))
+            else:
+                stored = existing.select(time_col, key).where(
+                    F.col(time_col).between(times.micros_lit(lo), times.micros_lit(hi))
+                )
+            fresh = fresh.join(stored, [time_col, key], "left_anti")
+        else:
+            fresh = fresh.join(existing.select(key), key, "left_anti")
     write_parquet(fresh, path, mode="append", fmt=fmt)
     return spark.read.format(fmt).load(path)
 

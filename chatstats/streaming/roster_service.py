@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatstats.functions import times
 from chatstats.operators import roster
 from chatstats.session import materialize
 from chatstats.sinks.tables import read_if_exists
@@ -48,16 +49,19 @@ def refresh_roster(spark: SparkSession, pages: DataFrame, root: str, n: int = ro
     """Process snapshots in ``pages`` newer than the store; return how many were kept."""
     paths = store_paths(root)
     stored = read_if_exists(spark, paths["snapshots"])
-    last_ts = stored.agg(F.max("snapshot_ts")).first()[0] if stored is not None else None
+    last_us = (
+        stored.agg(times.as_micros(F.max("snapshot_ts"))).first()[0] if stored is not None else None
+    )
+    last_ts = None if last_us is None else times.micros_lit(last_us)
 
     new_snaps = roster.kept_snapshots(pages)
     if last_ts is not None:
-        new_snaps = new_snaps.where(F.col("snapshot_ts") > F.lit(last_ts))
+        new_snaps = new_snaps.where(F.col("snapshot_ts") > last_ts)
     new_snaps = materialize(new_snaps)
-    bounds = new_snaps.agg(F.min("snapshot_ts"), F.count(F.lit(1))).first()
+    bounds = new_snaps.agg(times.as_micros(F.min("snapshot_ts")), F.count(F.lit(1))).first()
     if not bounds[1]:
         return 0
-    increment = int(bounds[0].timestamp() * 1_000_000)
+    increment = int(bounds[0])
 
     new_pages = pages.join(new_snaps, "snapshot_ts", "left_semi")
     new_rosters = roster.top_channels(new_pages, n)
@@ -72,12 +76,12 @@ def refresh_roster(spark: SparkSession, pages: DataFrame, root: str, n: int = ro
     snaps_all = new_snaps
     rosters_all = written.select("snapshot_ts", "channel")
     if last_ts is not None:
-        seed = spark.read.parquet(paths["rosters"]).where(F.col("snapshot_ts") == F.lit(last_ts))
-        snaps_all = snaps_all.unionByName(stored.where(F.col("snapshot_ts") == F.lit(last_ts)).select("snapshot_ts"))
+        seed = spark.read.parquet(paths["rosters"]).where(F.col("snapshot_ts") == last_ts)
+        snaps_all = snaps_all.unionByName(stored.where(F.col("snapshot_ts") == last_ts).select("snapshot_ts"))
         rosters_all = rosters_all.unionByName(seed.select("snapshot_ts", "channel"))
     statuses = roster.roster_statuses(rosters_all, snaps_all)
     if last_ts is not None:
-        statuses = statuses.where(F.col("snapshot_ts") > F.lit(last_ts))
+        statuses = statuses.where(F.col("snapshot_ts") > last_ts)
 
     _write_increment(statuses, paths["statuses"], increment)
     _write_increment(new_snaps, paths["snapshots"], increment)

@@ -18,6 +18,20 @@ def test_append_twice_changes_nothing(spark, sf0001, tmp_path):
     assert first == second == rows.count()
 
 
+def test_overlapping_appends_add_only_unseen_windows(spark, sf0001, tmp_path):
+    """Appends whose time ranges overlap add each window's rows once, whatever the order."""
+    rows = outputs.hourly_channel_rows(spark, sf0001)
+    hours = sorted(r.timestamp for r in rows.select("timestamp").distinct().collect())
+    cut1, cut2 = hours[len(hours) // 3], hours[2 * len(hours) // 3]
+    late = rows.where(F.col("timestamp") >= cut1)
+    early = rows.where(F.col("timestamp") < cut2)
+    path = str(tmp_path / sink_tables.CHANNEL_COUNTS_TABLE)
+    sink_tables.append_new_rows(spark, late, path)
+    table = sink_tables.append_new_rows(spark, early, path)
+    assert table.count() == rows.count()
+    assert table.select("id").distinct().count() == rows.count()
+
+
 def test_upsert_keeps_existing_rows_and_reruns_are_no_ops(spark, sf0001, tmp_path):
     stored = tables.channel_emote_history(spark, sf0001)
     new_rows = outputs.hourly_channel_rows(spark, sf0001)
