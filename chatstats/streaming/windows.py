@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,13 +55,18 @@ def start_event_time_counts(
 
 
 def event_time_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Newest full count per window, channel and emote."""
+    """Newest full count per window, channel and emote.
+
+    The newest update is picked with ``max_by`` on the batch id: a hash
+    aggregate that combines map-side, with no sort.
+    """
     updates = spark.read.parquet(os.path.join(root, "updates"))
-    newest = Window.partitionBy("window_start", "channel", "emote").orderBy(F.desc("batch_id"))
-    return (
-        updates.withColumn("_n", F.row_number().over(newest))
-        .where("_n = 1")
-        .select("window_start", "window_end", "channel", "emote", "count")
+    newest = updates.groupBy("window_start", "channel", "emote").agg(
+        F.max_by(F.struct("window_end", "count"), "batch_id").alias("_n")
+    )
+    return newest.select(
+        "window_start", F.col("_n.window_end").alias("window_end"), "channel", "emote",
+        F.col("_n.count").alias("count"),
     )
 
 
