@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatstats.functions.json_schemas import EMOTICON_SETS_BODY, EMOTICONS_BODY
+from chatstats.session import materialize
 
 GLOBAL_SET = "0"
 
@@ -164,8 +165,12 @@ class Dictionary:
 
 
 def load_dictionary(responses: DataFrame, require_codes: bool = True) -> Dictionary:
-    """Build D and count it; refuse an empty dictionary unless told otherwise."""
-    codes = global_dictionary(responses)
+    """Build D once, count it, and refuse an empty dictionary unless told otherwise.
+
+    D is materialised in the shared checkpoint folder, so the catalog bodies
+    are parsed once; the count and every join read the stored codes.
+    """
+    codes = materialize(global_dictionary(responses))
     size = codes.count()
     if require_codes and size == 0:
         raise EmptyDictionaryError(

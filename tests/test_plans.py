@@ -33,6 +33,15 @@ def test_roster_uses_group_limit(spark, sf001):
 
 
 def test_catalog_filters_reach_the_scan(spark, sf001):
-    text = _formatted(counting.emote_count_batch(spark, sf001))
+    from chatstats.operators import catalog
+    from chatstats.sources import tables
+
+    text = _formatted(catalog.global_dictionary(tables.catalog_responses(spark, sf001)))
     assert "EqualTo(endpoint,emoticon_sets)" in text
     assert "EqualTo(http_status,200)" in text
+
+
+def test_flagship_reads_the_stored_dictionary(spark, sf001):
+    """Catalog bodies are parsed once, when the dictionary is built, not in the counting job."""
+    text = _formatted(counting.emote_count_batch(spark, sf001))
+    assert "catalog_responses" not in text
