@@ -225,14 +225,17 @@ def directory_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_started(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels on a kept snapshot's roster that the previous kept roster lacked."""
     return _statuses(_pages(spark, data_dir)).where("status = 'started'").drop("status")
 
 
 def roster_stopped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels of the previous kept roster missing from this snapshot's roster."""
     return _statuses(_pages(spark, data_dir)).where("status = 'stopped'").drop("status")
 
 
 def roster_kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels on both a kept snapshot's roster and the previous kept roster."""
     return _statuses(_pages(spark, data_dir)).where("status = 'kept'").drop("status")
 
 
