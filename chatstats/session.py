@@ -55,8 +55,8 @@ def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir). When it
-    is unset, a local-mode session gets a new folder under the temp area and
-    the setting is recorded; any other session raises.
+    is unset, a local-mode session gets a new folder under the temp area,
+    recorded as the context's checkpoint folder; any other session raises.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
@@ -68,10 +68,11 @@ def work_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder that "
             "all executors can reach"
         )
+    # The setting is fixed when the context starts, so a local session
+    # without it records the new folder as the context's checkpoint folder.
     path = tempfile.mkdtemp(prefix="chatstats-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -89,5 +90,8 @@ def materialize(df: DataFrame) -> DataFrame:
     roster history), so they are computed once. The data lives in the folder
     named by ``spark.checkpoint.dir``, so losing an executor loses nothing.
     """
-    work_dir(df.sparkSession)
+    spark = df.sparkSession
+    folder = work_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
