@@ -245,24 +245,41 @@ def chat_sessions(activity: DataFrame, gap_minutes: int = 5) -> DataFrame:
 # ----------------------------------------------------------------- stamping
 
 
-def stamp_channel_rows(counts: DataFrame, time_col: str = "window_start") -> DataFrame:
+def _stamps(ts: Column, keys: list[Column], random_ids: bool) -> tuple[Column, Column]:
+    """The id and timestamp of an output row.
+
+    By default the id is derived from the window and keys and the timestamp
+    is the window start, so reruns write identical rows. ``random_ids`` stamps
+    a random UUID and the wall clock instead, as rows were stamped before;
+    such rows differ on every run and a retried write adds new ones.
+    """
+    if random_ids:
+        return F.expr("uuid()"), F.current_timestamp()
+    return ids.count_row_id(ts, *keys), ts
+
+
+def stamp_channel_rows(
+    counts: DataFrame, time_col: str = "window_start", random_ids: bool = False
+) -> DataFrame:
     """Per-channel output rows: ``id, emote, channel, count, timestamp``."""
-    ts = F.col(time_col)
+    row_id, stamp = _stamps(F.col(time_col), [F.col("channel"), F.col("emote")], random_ids)
     return counts.select(
-        ids.count_row_id(ts, F.col("channel"), F.col("emote")).alias("id"),
+        row_id.alias("id"),
         "emote",
         "channel",
         F.col("count").cast("bigint").alias("count"),
-        ts.alias("timestamp"),
+        stamp.alias("timestamp"),
     )
 
 
-def stamp_total_rows(totals: DataFrame, time_col: str = "window_start") -> DataFrame:
+def stamp_total_rows(
+    totals: DataFrame, time_col: str = "window_start", random_ids: bool = False
+) -> DataFrame:
     """Overall output rows: ``id, emote, count, timestamp``."""
-    ts = F.col(time_col)
+    row_id, stamp = _stamps(F.col(time_col), [F.col("emote")], random_ids)
     return totals.select(
-        ids.count_row_id(ts, F.col("emote")).alias("id"),
+        row_id.alias("id"),
         "emote",
         F.col("count").cast("bigint").alias("count"),
-        ts.alias("timestamp"),
+        stamp.alias("timestamp"),
     )

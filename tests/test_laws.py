@@ -169,3 +169,16 @@ def test_resent_records_match_brute_force(spark):
             if gap <= 10_000_000:
                 want[(r[3], r[4])] = gap
     assert got == want
+
+
+def test_random_ids_are_unique_and_uuid_shaped(spark, sf0001):
+    import re
+
+    occ = counting.occurrences(spark, sf0001)
+    rows = counts.stamp_channel_rows(counts.hourly_channel_counts(occ), random_ids=True).collect()
+    ids = [r.id for r in rows]
+    assert rows and len(set(ids)) == len(ids)
+    shape = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
+    assert all(shape.match(i) for i in ids)
+    totals = counts.stamp_total_rows(counts.hourly_totals(occ), random_ids=True).collect()
+    assert len({r.id for r in totals}) == len(totals)
