@@ -21,6 +21,21 @@ def as_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def kafka_sink_options(
+    topic: str,
+    bootstrap_servers: str | None = None,
+    batch_size: int | None = None,
+    extra: dict[str, str] | None = None,
+) -> dict[str, str]:
+    """Options of the Kafka sink for one topic; ``batch_size`` is the producer's batch size in bytes."""
+    opts = {"topic": topic}
+    if bootstrap_servers:
+        opts["kafka.bootstrap.servers"] = bootstrap_servers
+    if batch_size:
+        opts["kafka.batch.size"] = str(batch_size)
+    return {**opts, **(extra or {})}
+
+
 def publish_lines(
     lines: DataFrame,
     path: str | None = None,
@@ -29,11 +44,10 @@ def publish_lines(
     options: dict[str, str] | None = None,
 ) -> None:
     """Write each line once as a record (batch)."""
-    writer = as_records(lines).write.format(fmt).options(**(options or {}))
     if fmt == "kafka":
-        writer.option("topic", topic).save()
+        as_records(lines).write.format("kafka").options(**kafka_sink_options(topic, extra=options)).save()
     else:
-        writer.mode("append").save(path)
+        as_records(lines).write.format(fmt).options(**(options or {})).mode("append").save(path)
 
 
 def publish_stream(
@@ -45,12 +59,11 @@ def publish_stream(
     options: dict[str, str] | None = None,
 ) -> DataStreamWriter:
     """Streaming variant; the caller picks the trigger and starts it."""
+    opts = kafka_sink_options(topic, extra=options) if fmt == "kafka" else dict(options or {})
     writer = (
         as_records(lines)
         .writeStream.format(fmt)
-        .options(**(options or {}))
+        .options(**opts)
         .option("checkpointLocation", checkpoint)
     )
-    if fmt == "kafka":
-        return writer.option("topic", topic)
-    return writer.option("path", path)
+    return writer if fmt == "kafka" else writer.option("path", path)

@@ -60,3 +60,23 @@ def test_topic_records_round_trip(spark, sf0001, tmp_path):
 def test_replay_replaces_contents(spark, sf0001):
     first = outputs.topic_line_replay(spark, sf0001).count()
     assert first == outputs.topic_line_replay(spark, sf0001).count()
+
+
+def test_kafka_options():
+    from chatstats.sources.topic import kafka_source_options
+
+    assert kafka_source_options("chat") == {"subscribe": "chat", "startingOffsets": "earliest"}
+    assert kafka_source_options(
+        "chat", "b1:9092,b2:9092", "latest", 50_000, {"kafka.security.protocol": "SSL"}
+    ) == {
+        "subscribe": "chat",
+        "startingOffsets": "latest",
+        "kafka.bootstrap.servers": "b1:9092,b2:9092",
+        "maxOffsetsPerTrigger": "50000",
+        "kafka.security.protocol": "SSL",
+    }
+    assert topic_sink.kafka_sink_options("chat", "b1:9092", 65536) == {
+        "topic": "chat",
+        "kafka.bootstrap.servers": "b1:9092",
+        "kafka.batch.size": "65536",
+    }
