@@ -85,6 +85,39 @@ def append_new_rows(
     return spark.read.format(fmt).load(path)
 
 
+CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+
+
+def cassandra_options(
+    keyspace: str,
+    table: str,
+    host: str | None = None,
+    username: str | None = None,
+    password: str | None = None,
+) -> dict[str, str]:
+    """Writer options of the Cassandra connector for one count table."""
+    opts = {"keyspace": keyspace, "table": table}
+    if host:
+        opts["spark.cassandra.connection.host"] = host
+    if username:
+        opts["spark.cassandra.auth.username"] = username
+    if password:
+        opts["spark.cassandra.auth.password"] = password
+    return opts
+
+
+def upsert_into_store(rows: DataFrame, fmt: str, options: dict[str, str]) -> None:
+    """Append count rows to a keyed store (such as Cassandra) that upserts by ``id``.
+
+    The store replaces a row with the same primary key, so with stable ids a
+    rerun or a replayed batch rewrites identical rows and adds none; no
+    anti-join against the stored table is needed. The rows must be whole
+    window counts (as the batch jobs produce); per-batch deltas of one window
+    share an id and would overwrite each other.
+    """
+    rows.write.format(fmt).options(**options).mode("append").save()
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table's contents (used by full rebuilds)."""
     write_parquet(df, path, mode="overwrite", fmt=fmt)

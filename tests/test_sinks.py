@@ -80,3 +80,25 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "b1:9092",
         "kafka.batch.size": "65536",
     }
+
+
+def test_cassandra_options():
+    # Made-up connection settings, for the option names only.
+    assert sink_tables.cassandra_options("chat", "emote_occurrences") == {
+        "keyspace": "chat",
+        "table": "emote_occurrences",
+    }
+    assert sink_tables.cassandra_options("chat", "t", "db1", "u", "p") == {
+        "keyspace": "chat",
+        "table": "t",
+        "spark.cassandra.connection.host": "db1",
+        "spark.cassandra.auth.username": "u",
+        "spark.cassandra.auth.password": "p",
+    }
+
+
+def test_upsert_into_store_writes_each_row(spark, sf0001, tmp_path):
+    rows = outputs.hourly_total_rows(spark, sf0001)
+    path = str(tmp_path / "store")
+    sink_tables.upsert_into_store(rows, "parquet", {"path": path})
+    assert spark.read.parquet(path).count() == rows.count()
