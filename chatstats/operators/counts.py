@@ -27,6 +27,11 @@ from chatstats.operators.catalog import Dictionary
 
 POSITION = chat.POSITION
 
+# Time bucket column of bucketed activity, and the bucket width of session
+# scans: narrower buckets split a hot channel's busy hours over more tasks.
+BUCKET = "_bucket"
+SESSION_BUCKET_MINUTES = 15
+
 
 def hour_start(ts: str | Column = "ts") -> Column:
     return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
@@ -50,7 +55,9 @@ def emote_occurrences(records: DataFrame, dictionary: Dictionary) -> DataFrame:
     return match_emotes(records, dictionary)
 
 
-def message_activity(records: DataFrame, dictionary: Dictionary) -> DataFrame:
+def message_activity(
+    records: DataFrame, dictionary: Dictionary, bucket_minutes: int | None = None
+) -> DataFrame:
     """One row per distinct chat message with its number of occurrences.
 
     Each message is exploded into a header row (position 0, no word) plus its
@@ -58,6 +65,12 @@ def message_activity(records: DataFrame, dictionary: Dictionary) -> DataFrame:
     both. After deduplication the rows of a record share a task and are summed
     without another shuffle (time and channel depend on the position, so they
     are grouping keys rather than aggregated values).
+
+    By default rows are deduplicated on the topic position. With
+    ``bucket_minutes`` they are instead partitioned by channel and a time
+    bucket (``_bucket``, kept in the output): copies of a record share both,
+    so an ordered scan over ``(channel, time)`` that follows (see
+    ``chat_sessions``) reuses that partitioning and saves a shuffle.
     """
     messages = chat.parsed_messages(records)
     header_and_words = F.concat(
@@ -74,10 +87,14 @@ def message_activity(records: DataFrame, dictionary: Dictionary) -> DataFrame:
         (F.col("pos") == 0) | F.col("_hit")
     )
     rows = marked.select(*POSITION, "ts", "channel", "pos", F.col("_hit").isNotNull().alias("hit"))
-    deduped = chat.dedupe_positions(rows)
-    return deduped.groupBy(*POSITION, "ts", "channel").agg(
-        F.count_if(F.col("hit")).alias("emotes")
-    )
+    keys = [*POSITION, "ts", "channel"]
+    if bucket_minutes is None:
+        deduped = chat.dedupe_positions(rows)
+    else:
+        bucketed = rows.withColumn(BUCKET, sequence.minute_bucket("ts", bucket_minutes))
+        deduped = bucketed.repartition("channel", BUCKET).distinct()
+        keys.append(BUCKET)
+    return deduped.groupBy(*keys).agg(F.count_if(F.col("hit")).alias("emotes"))
 
 
 # ------------------------------------------------------------------ windows
@@ -226,19 +243,25 @@ def messages_per_channel_hourly(activity: DataFrame) -> DataFrame:
 def chat_sessions(activity: DataFrame, gap_minutes: int = 5) -> DataFrame:
     """Per channel, bursts of messages separated by more than ``gap`` of quiet.
 
-    The ordered pass is bucketed by hour (see ``sequence.session_starts``), so
-    a channel with a large share of all messages is still spread over many
-    tasks; the per-session totals then use partial aggregation.
+    Sessions come from ``sequence.session_totals``, bucketed by time, so a
+    channel with a large share of all messages is still spread over many
+    tasks. Activity made with ``bucket_minutes`` brings its ``_bucket``
+    column and partitioning, which the session pass then reuses.
     """
     order = ["ts", *POSITION]
-    assigned = sequence.session_starts(
-        activity, ["channel"], order, "ts", gap_minutes * 60_000_000,
-        sequence.hour_bucket("ts"), "session_start",
+    if BUCKET in activity.columns:
+        bucket = F.col(BUCKET)
+    else:
+        bucket = sequence.minute_bucket("ts", SESSION_BUCKET_MINUTES)
+    sessions = sequence.session_totals(
+        activity, ["channel"], order, "ts", gap_minutes * 60_000_000, bucket, sums=["emotes"]
     )
-    return assigned.groupBy("channel", "session_start").agg(
-        (F.max("ts") + F.make_interval(mins=F.lit(gap_minutes))).alias("session_end"),
-        F.count(F.lit(1)).alias("messages"),
-        F.sum("emotes").cast("bigint").alias("emotes"),
+    return sessions.select(
+        "channel",
+        "session_start",
+        (F.col("session_last") + F.make_interval(mins=F.lit(gap_minutes))).alias("session_end"),
+        F.col("rows").alias("messages"),
+        F.col("emotes").cast("bigint").alias("emotes"),
     )
 
 

@@ -88,63 +88,72 @@ def min_after(
     return _scan(df, keys, order, value, bucket, out, forward=False, inclusive=inclusive)
 
 
-def session_starts(
+def session_totals(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     ts: str,
     gap_us: int,
     bucket: Column,
-    out: str,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
-    """Start time of each row's session: sessions close after more than ``gap_us`` of quiet.
-
-    A row starts a session when it is the key's first row or comes more than
-    ``gap_us`` after the previous row. One ordered pass inside each
-    ``(key, bucket)`` group finds the local starts; a per-bucket summary
-    (first and last time, latest local start) then carries two values across
-    buckets with windows over one row per bucket: the previous bucket's last
-    time, which decides whether a bucket's first row starts a session, and
-    the latest session start of the earlier buckets, for rows that belong to
-    a session begun before their bucket.
+    """Sessions per key, closed after more than ``gap_us`` of quiet, with totals.
+
+    Returns ``keys, session_start, session_last, rows`` and the sum of each
+    column in ``sums``. A row starts a session when it is the key's first row
+    or comes more than ``gap_us`` after the previous row.
+
+    1. Inside each ``(key, bucket)`` group one ordered pass finds local
+       sessions (a bucket's first row always starts one) and totals them,
+       with no further shuffle.
+    2. Per key, a window over the local sessions, ordered by start, merges a
+       local session into the one before when it begins within ``gap_us`` of
+       that one's last row. A key has at most one local session per bucket
+       plus one per true session, so this window is small even when one key
+       holds a large share of the rows.
+    3. The merged sessions are summed on the window's partitioning.
+
+    No step joins back to the rows, and the only shuffle of the rows is the
+    one into ``(key, bucket)`` groups.
     """
     part = [*keys, _BUCKET]
-    staged = df.withColumn(_BUCKET, bucket)
     inner = Window.partitionBy(*part).orderBy(*order)
     local_prev = F.lag(ts).over(inner)
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(local_prev)
+    staged = df.withColumn(_BUCKET, bucket).withColumn(
+        "_local_start", F.when(local_prev.isNull() | (gap > gap_us), F.col(ts))
+    )
     staged = staged.withColumn(
-        "_local_start", F.when(local_prev.isNotNull() & (gap > gap_us), F.col(ts))
-    ).withColumn(
-        "_run_start",
+        "_local",
         F.max("_local_start").over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-
-    summary = staged.groupBy(*part).agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_local_start").alias("_last_local")
+    local = staged.groupBy(*part, "_local").agg(
+        F.max(ts).alias("_last"),
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(c).alias(f"_sum_{i}") for i, c in enumerate(sums)],
     )
-    across = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BUCKET)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_prev_last", F.max("_last").over(earlier))
-    summary = summary.withColumn(
-        "_first_starts",
-        F.col("_prev_last").isNull()
-        | ((F.unix_micros("_first") - F.unix_micros("_prev_last")) > gap_us),
+    by_key = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_local")
+    prev_last = F.max("_last").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    merged = local.withColumn(
+        "_starts",
+        F.when(
+            prev_last.isNull() | ((F.unix_micros("_local") - F.unix_micros(prev_last)) > gap_us),
+            F.col("_local"),
+        ),
     ).withColumn(
-        "_bucket_start",
-        F.coalesce(F.col("_last_local"), F.when(F.col("_first_starts"), F.col("_first"))),
+        "session_start",
+        F.max("_starts").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    summary = summary.withColumn("_carry", F.max("_bucket_start").over(earlier)).select(
-        *part, "_first", "_first_starts", "_carry"
+    return merged.groupBy(*keys, "session_start").agg(
+        F.max("_last").alias("session_last"),
+        F.sum("_rows").alias("rows"),
+        *[F.sum(f"_sum_{i}").alias(c) for i, c in enumerate(sums)],
     )
 
-    joined = staged.join(summary, part, "left")
-    start = F.coalesce(
-        F.col("_run_start"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_carry")
-    )
-    return joined.withColumn(out, start).drop(
-        _BUCKET, "_local_start", "_run_start", "_first", "_first_starts", "_carry"
-    )
+
+def minute_bucket(ts: str | Column, minutes: int) -> Column:
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(col) / F.lit(minutes * 60_000_000))
 
 
 def hour_bucket(ts: str | Column) -> Column:

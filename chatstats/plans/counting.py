@@ -282,7 +282,8 @@ def messages_per_channel_hourly(spark: SparkSession, data_dir: str) -> DataFrame
 def chat_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-channel chat bursts closed by five quiet minutes."""
     records, dictionary = load_inputs(spark, data_dir)
-    return counts.chat_sessions(counts.message_activity(records, dictionary), 5).select(
+    activity = counts.message_activity(records, dictionary, counts.SESSION_BUCKET_MINUTES)
+    return counts.chat_sessions(activity, 5).select(
         "channel", "session_start", "session_end", "messages", "emotes"
     )
 

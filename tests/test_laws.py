@@ -107,31 +107,33 @@ def test_retried_rows_are_removed(spark):
     assert kept == {"a", "c", "d", "e"}
 
 
-def test_session_starts_match_brute_force(spark):
-    """Long sessions over many hours, gaps equal to the limit, ties and several keys."""
+def test_session_totals_match_brute_force(spark):
+    """Long sessions over many buckets, gaps equal to the limit, ties and several keys."""
     rnd = random.Random(11)
     base = dt.datetime(2026, 11, 2)
     rows = []
     for key in ["hot", "quiet", "tied"]:
         t = base
         for i in range(400):
-            step = rnd.choice([0, 30, 60, 299, 300, 301, 900, 7200]) if key != "tied" else rnd.choice([0, 0, 300, 301])
-            t = t + dt.timedelta(seconds=step)
-            rows.append((key, t, i))
-    df = spark.createDataFrame(rows, "k string, ts timestamp, seq int")
-    got = sequence.session_starts(
-        df, ["k"], ["ts", "seq"], "ts", 300 * 1_000_000, sequence.hour_bucket("ts"), "start"
+            steps = [0, 0, 300, 301] if key == "tied" else [0, 30, 60, 299, 300, 301, 900, 7200]
+            t = t + dt.timedelta(seconds=rnd.choice(steps))
+            rows.append((key, t, i, rnd.randint(0, 3)))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, seq int, v int")
+    got = sequence.session_totals(
+        df, ["k"], ["ts", "seq"], "ts", 300 * 1_000_000, sequence.minute_bucket("ts", 15), sums=["v"]
     )
-    got = {(r.k, r.seq): r.start for r in got.collect()}
-    want = {}
+    got = sorted((r.k, r.session_start, r.session_last, r.rows, r.v) for r in got.collect())
+    want = []
     for key in ["hot", "quiet", "tied"]:
-        prev, start = None, None
-        for k, ts, seq in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])):
-            if prev is None or (ts - prev).total_seconds() > 300:
-                start = ts
-            want[(k, seq)] = start
-            prev = ts
-    assert got == want
+        cur = None
+        for k, ts, seq, v in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])):
+            if cur is None or (ts - cur[2]).total_seconds() > 300:
+                if cur:
+                    want.append(tuple(cur))
+                cur = [k, ts, ts, 0, 0]
+            cur[2], cur[3], cur[4] = ts, cur[3] + 1, cur[4] + v
+        want.append(tuple(cur))
+    assert got == sorted(want)
 
 
 def test_task_summaries_hold_at_most_k_counters(spark, sf001):
