@@ -49,17 +49,11 @@ def reconcile(channel_history: DataFrame, total_history: DataFrame) -> DataFrame
 def drop_retried(history: DataFrame, keys: Sequence[str], window_us: int = RETRY_WINDOW_US) -> DataFrame:
     """Remove rows repeating a row of the same key and count written within the window before.
 
-    The scan for the previous write of a key is bucketed by hour, so a key
-    written very often is still spread over many tasks.
+    The previous write of a key comes from one ordered pass over hour buckets
+    (``sequence.previous_within``), so a key written very often is still
+    spread over many tasks and the table is shuffled once.
     """
-    group = [*keys, "count"]
-    scanned = sequence.max_before(
-        history,
-        group,
-        ["timestamp", "id"],
-        "timestamp",
-        sequence.hour_bucket("timestamp"),
-        "_prev",
+    scanned = sequence.previous_within(
+        history, [*keys, "count"], ["timestamp", "id"], "timestamp", window_us, "_prev"
     )
-    gap = F.unix_micros("timestamp") - F.unix_micros("_prev")
-    return scanned.where(F.col("_prev").isNull() | (gap > window_us)).drop("_prev")
+    return scanned.where(F.col("_prev").isNull()).drop("_prev")

@@ -88,6 +88,50 @@ def min_after(
     return _scan(df, keys, order, value, bucket, out, forward=False, inclusive=inclusive)
 
 
+_SHIFT = "_scan_shift"
+
+
+def previous_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    ts: str,
+    within_us: int,
+    out: str,
+    bucket_us: int = 3_600_000_000,
+    distinct: bool = False,
+) -> DataFrame:
+    """Time of the row just before each row of its key (by ``order``) when at most ``within_us`` earlier.
+
+    ``out`` is null when the key has no earlier row that close. For a short
+    look-back no carry across buckets is needed: each row also goes, as a
+    look-back-only copy, into the next bucket when it lies in the last
+    ``within_us`` of its own (a small share of the rows, made by one
+    ``explode``, not a second scan). Then one ``lag`` inside each
+    ``(key, bucket)`` group sees every row that can be close enough, and the
+    copies are dropped after it. With ``distinct``, exact duplicate rows are
+    removed first, inside the same partitioning, so it costs no shuffle of
+    its own. Rows of a hot key are spread over its buckets.
+    """
+    if within_us >= bucket_us:
+        raise ValueError("the look-back must be shorter than a bucket")
+    t = F.unix_micros(F.col(ts))
+    b = F.floor(t / F.lit(bucket_us))
+    in_tail = (t - b * F.lit(bucket_us)) >= F.lit(bucket_us - within_us)
+    shifts = F.when(in_tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    staged = df.select("*", F.explode(shifts).alias(_SHIFT)).withColumn(_BUCKET, b + F.col(_SHIFT))
+    if distinct:
+        staged = staged.repartition(*keys, _BUCKET).distinct()
+    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    prev = F.lag(ts).over(w)
+    close = (t - F.unix_micros(prev)) <= F.lit(within_us)
+    return (
+        staged.withColumn(out, F.when(close, prev))
+        .where(F.col(_SHIFT) == 0)
+        .drop(_SHIFT, _BUCKET)
+    )
+
+
 def session_totals(
     df: DataFrame,
     keys: Sequence[str],

@@ -169,25 +169,25 @@ def resent_records(records: DataFrame, within_us: int = RESEND_WITHIN_US) -> Dat
 
     Producer retries re-send a line at a new offset a few seconds later, so it
     counts twice; exact copies of one position (segments read twice) are not
-    re-sends and collapse first. Per topic and line value, the latest earlier
-    send time comes from an ordered scan bucketed by hour, so a line repeated
-    very often is still spread over many tasks, and no pairs are formed.
-    Copies of a position share the line and the hour, so collapsing them
-    reuses the scan's partitioning instead of adding a shuffle.
+    re-sends and collapse first. Per topic and line value, the previous send
+    comes from one ordered pass over hour buckets (``sequence.previous_within``),
+    so a line repeated very often is spread over many tasks, no pairs are
+    formed, and the records are shuffled once.
     """
-    bucket = sequence.hour_bucket("timestamp")
-    keys = ["topic", "value"]
-    positions = (
-        records.where(F.col("value").isNotNull())
-        .select(*chat.POSITION, "timestamp", "value", bucket.alias("_b"))
-        .repartition(*keys, "_b")
-        .distinct()
+    positions = records.where(F.col("value").isNotNull()).select(
+        *chat.POSITION, "timestamp", "value"
     )
-    scanned = sequence.max_before(
-        positions, keys, ["timestamp", "partition", "offset"], "timestamp", F.col("_b"), "_prev"
+    scanned = sequence.previous_within(
+        positions,
+        ["topic", "value"],
+        ["timestamp", "partition", "offset"],
+        "timestamp",
+        within_us,
+        "_prev",
+        distinct=True,
     )
     gap = F.unix_micros("timestamp") - F.unix_micros("_prev")
-    return scanned.where(F.col("_prev").isNotNull() & (gap <= within_us)).select(
+    return scanned.where(F.col("_prev").isNotNull()).select(
         *chat.POSITION, "timestamp", gap.alias("gap_us")
     )
 

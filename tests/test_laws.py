@@ -184,3 +184,21 @@ def test_random_ids_are_unique_and_uuid_shaped(spark, sf0001):
     assert all(shape.match(i) for i in ids)
     totals = counts.stamp_total_rows(counts.hourly_totals(occ), random_ids=True).collect()
     assert len({r.id for r in totals}) == len(totals)
+
+
+def test_retried_rows_across_an_hour_boundary(spark):
+    rnd = random.Random(3)
+    t0 = dt.datetime(2026, 10, 26, 0, 59, 50)
+    # Made-up stored rows around an hour boundary, for two keys and counts.
+    rows = []
+    for i in range(300):
+        ts = t0 + dt.timedelta(milliseconds=rnd.randint(0, 30_000))
+        rows.append((f"id{i:03d}", rnd.choice(["Kappa", "LUL"]), "chan", rnd.choice([1, 2]), ts))
+    df = spark.createDataFrame(rows, tables.CHANNEL_EMOTE_HISTORY)
+    kept = {r.id for r in history.drop_retried(df, ["emote", "channel"]).collect()}
+    want = set()
+    for r in rows:
+        earlier = [x[4] for x in rows if x[1:4] == r[1:4] and (x[4], x[0]) < (r[4], r[0])]
+        if not earlier or (r[4] - max(earlier)).total_seconds() > 5:
+            want.add(r[0])
+    assert kept == want
