@@ -2,9 +2,11 @@
 
 Captures are stored either as a table (``feed_lines``: id, feed, receive
 time, raw line) or as plain text files, one server line per text line. Text
-logs carry no time of their own, so ``ts`` is the file's modification time,
-and ``line_id`` hashes the file path with the row's id in the scan: unique
-within one read, not across reads of a changed folder.
+logs carry no time of their own, so ``ts`` is the file's modification time.
+A batch read numbers lines with ``monotonically_increasing_id``, unique
+within that read. A stream restarts that numbering every micro-batch, so
+there ``line_id`` also hashes in the file path: distinct across files with
+high probability, not guaranteed.
 """
 
 from __future__ import annotations
@@ -34,7 +36,9 @@ def read_text_log(spark: SparkSession, path: str, stream: bool = False) -> DataF
     reader = spark.readStream if stream else spark.read
     raw = reader.schema(TEXT_LOG).format("text").option("wholetext", "false").load(path)
     meta = F.col("_metadata")
-    line_id = F.xxhash64(meta.getField("file_path"), F.monotonically_increasing_id())
+    line_id = F.monotonically_increasing_id()
+    if stream:
+        line_id = F.xxhash64(meta.getField("file_path"), line_id)
     return raw.select(
         line_id.alias("line_id"),
         meta.getField("file_modification_time").alias("ts"),

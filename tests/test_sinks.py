@@ -102,3 +102,16 @@ def test_upsert_into_store_writes_each_row(spark, sf0001, tmp_path):
     path = str(tmp_path / "store")
     sink_tables.upsert_into_store(rows, "parquet", {"path": path})
     assert spark.read.parquet(path).count() == rows.count()
+
+
+def test_text_log_round_trip(spark, sf0001, tmp_path):
+    from chatstats.sources import irc_log
+
+    lines = tables.feed_lines(spark, sf0001).select("line").where(~F.col("line").contains("\n"))
+    lines.coalesce(3).write.text(str(tmp_path / "log"))
+    back = irc_log.read_text_log(spark, str(tmp_path / "log"))
+    assert back.columns == ["line_id", "ts", "line"]
+    assert back.select("line").exceptAll(lines).count() == 0
+    assert lines.exceptAll(back.select("line")).count() == 0
+    assert back.select("line_id").distinct().count() == back.count()
+    assert back.where(F.col("ts").isNull()).count() == 0
