@@ -79,6 +79,34 @@ def body_message(body: Column) -> Column:
     return F.when(space > 0, F.substr(body, space + 1))
 
 
+def hash_tail(line: Column) -> Column:
+    """The line from its first '#' (the whole line when there is none)."""
+    return F.substr(line, F.instr(line, "#"))
+
+
+def channel_and_message(tail: Column) -> tuple[Column, Column]:
+    """Channel and message from ``hash_tail`` of a line that passes ``has_message``.
+
+    The same result as ``body_channel`` / ``body_message`` of
+    ``envelope_body``, from character positions alone: the first ':' of the
+    tail falls either inside the channel (before the first space) or inside
+    the message, and is cut from that part only. No regular expression runs
+    and no intermediate body is built. Pass the tail as a column of an earlier
+    projection so it is computed once.
+    """
+    space = F.instr(tail, " ")
+    colon = F.instr(tail, ":")
+    channel = F.when(
+        (colon > 0) & (colon < space),
+        F.concat(F.substr(tail, F.lit(2), colon - 2), F.substr(tail, colon + 1, space - colon - 1)),
+    ).otherwise(F.substr(tail, F.lit(2), space - 2))
+    message = F.when(
+        colon > space,
+        F.concat(F.substr(tail, space + 1, colon - space - 1), F.substr(tail, colon + 1)),
+    ).otherwise(F.substr(tail, space + 1))
+    return channel, message
+
+
 def message_words(message: Column) -> Column:
     """Array of the message's non-empty words, split on U+0020 only."""
     return F.array_remove(F.split(message, " "), "")

@@ -71,7 +71,8 @@ def parsed_messages(records: DataFrame) -> DataFrame:
     Both tests run on the raw bytes before decoding, so unusable records cost
     no decoding and the parse below is evaluated once per kept row: a filter on
     the parsed ``message`` column would be pushed below the parse and inline it
-    many times over. Testing the raw bytes is exact because repairing invalid
+    many times over. The parse itself works from character positions
+    (``text.channel_and_message``), without regular expressions. Testing the raw bytes is exact because repairing invalid
     UTF-8 never adds or removes ASCII characters. Records without a '#', or
     without a space after it, are left out here (see ``parse_rejects``).
     """
@@ -83,13 +84,9 @@ def parsed_messages(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("ts"),
         text.decode_utf8(F.col("value")).alias("line"),
     )
-    with_body = chat.select(*POSITION, "ts", text.envelope_body(F.col("line")).alias("body"))
-    return with_body.select(
-        *POSITION,
-        "ts",
-        text.body_channel(F.col("body")).alias("channel"),
-        text.body_message(F.col("body")).alias("message"),
-    )
+    tails = chat.select(*POSITION, "ts", text.hash_tail(F.col("line")).alias("_tail"))
+    channel, message = text.channel_and_message(F.col("_tail"))
+    return tails.select(*POSITION, "ts", channel.alias("channel"), message.alias("message"))
 
 
 def parse_chat(records: DataFrame) -> DataFrame:
