@@ -19,8 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC for all hour/day arithmetic, adaptive
-# execution for partition coalescing and skewed joins.
+# execution for partition coalescing and skewed joins, and RocksDB for
+# streaming state, which keeps large state on local disk rather than in
+# executor memory (with changelog checkpoints, each commit uploads only the
+# changes).
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -21,9 +21,10 @@ Step 2 keeps one state key per occurrence, so its state grows with the
 topic. It is needed where copies of a record can arrive (replaying stored
 topic dumps that repeat segments); the Kafka source, with a checkpoint,
 already reads every offset exactly once per query, so a live topic runs with
-``dedupe=False`` and keeps no state at all. Where deduplication is on, use the
-RocksDB state store provider for large topics. A watermark would bound the
-state but drop records produced hours late, which must still count.
+``dedupe=False`` and keeps no state at all. Where deduplication is on, the
+state lives in RocksDB (the session default, see ``session``), on local disk
+rather than in executor memory. A watermark would bound the state but drop
+records produced hours late, which must still count.
 """
 
 from __future__ import annotations
