@@ -81,7 +81,8 @@ def append_new_rows(
             fresh = fresh.join(stored, [time_col, key], "left_anti")
         else:
             fresh = fresh.join(existing.select(key), key, "left_anti")
-    write_parquet(fresh, path, mode="append", fmt=fmt)
+    # Joins on named keys put the keys first; every file keeps the rows' order.
+    write_parquet(fresh.select(*rows.columns), path, mode="append", fmt=fmt)
     return spark.read.format(fmt).load(path)
 
 

@@ -115,3 +115,16 @@ def test_text_log_round_trip(spark, sf0001, tmp_path):
     assert lines.exceptAll(back.select("line")).count() == 0
     assert back.select("line_id").distinct().count() == back.count()
     assert back.where(F.col("ts").isNull()).count() == 0
+
+
+def test_appended_files_keep_the_column_order(spark, sf0001, tmp_path):
+    rows = outputs.hourly_channel_rows(spark, sf0001)
+    path = str(tmp_path / "ordered")
+    sink_tables.append_new_rows(spark, rows.limit(5), path)
+    sink_tables.append_new_rows(spark, rows, path)
+    import glob
+
+    import pyarrow.parquet as pq
+
+    for f in glob.glob(f"{path}/*.parquet"):
+        assert pq.read_schema(f).names[: len(rows.columns)] == rows.columns
