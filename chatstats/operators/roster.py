@@ -32,8 +32,18 @@ ROSTER_SIZE = 10
 BROADCAST_MAX_STINTS = 1_000_000
 
 
+PARSED_COLUMNS = ["snapshot_ts", "page_no", "http_status", "data", "cursor", "ok"]
+
+
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``ok`` (usable) and the parsed ``data`` / ``cursor``."""
+    """Pages with ``ok`` (usable) and the parsed ``data`` / ``cursor``.
+
+    Pages parsed already (as a job materialises them once, to read them in
+    several branches) pass through unchanged, so every operator here takes
+    raw or parsed pages.
+    """
+    if set(PARSED_COLUMNS) <= set(pages.columns):
+        return pages
     j = F.from_json("body", DIRECTORY_BODY)
     return pages.select(
         "snapshot_ts",

@@ -183,6 +183,11 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.directory_pages(spark, data_dir)
 
 
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory pages parsed once and materialised, for jobs that read them in several branches."""
+    return materialize(roster.parsed_pages(_pages(spark, data_dir)))
+
+
 def _statuses(pages: DataFrame) -> DataFrame:
     return roster.roster_statuses(roster.top_channels(pages, N), roster.kept_snapshots(pages))
 
@@ -206,53 +211,53 @@ def failed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel of each kept snapshot at its first position."""
-    return roster.distinct_channels(_pages(spark, data_dir))
+    return roster.distinct_channels(_parsed(spark, data_dir))
 
 
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster: first ten distinct channels per kept snapshot."""
-    return roster.top_channels(_pages(spark, data_dir), N)
+    return roster.top_channels(_parsed(spark, data_dir), N)
 
 
 def directory_viewer_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten channels per kept snapshot by viewer count."""
-    return roster.viewer_top(_pages(spark, data_dir), N)
+    return roster.viewer_top(_parsed(spark, data_dir), N)
 
 
 def directory_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels reached by several distinct display names within one snapshot."""
-    return roster.name_collisions(_pages(spark, data_dir))
+    return roster.name_collisions(_parsed(spark, data_dir))
 
 
 def roster_started(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels on a kept snapshot's roster that the previous kept roster lacked."""
-    return _statuses(_pages(spark, data_dir)).where("status = 'started'").drop("status")
+    return _statuses(_parsed(spark, data_dir)).where("status = 'started'").drop("status")
 
 
 def roster_stopped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels of the previous kept roster missing from this snapshot's roster."""
-    return _statuses(_pages(spark, data_dir)).where("status = 'stopped'").drop("status")
+    return _statuses(_parsed(spark, data_dir)).where("status = 'stopped'").drop("status")
 
 
 def roster_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels on both a kept snapshot's roster and the previous kept roster."""
-    return _statuses(_pages(spark, data_dir)).where("status = 'kept'").drop("status")
+    return _statuses(_parsed(spark, data_dir)).where("status = 'kept'").drop("status")
 
 
 def roster_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels started, kept and stopped per kept snapshot."""
-    pages = _pages(spark, data_dir)
+    pages = _parsed(spark, data_dir)
     return roster.roster_churn(_statuses(pages), roster.kept_snapshots(pages))
 
 
 def roster_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stints of each channel on the roster."""
-    return roster.roster_intervals(_statuses(_pages(spark, data_dir)))
+    return roster.roster_intervals(_statuses(_parsed(spark, data_dir)))
 
 
 def channel_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time on the roster per channel (open stints end at the last kept snapshot)."""
-    pages = _pages(spark, data_dir)
+    pages = _parsed(spark, data_dir)
     stints = roster.roster_intervals(_statuses(pages))
     last_kept = roster.kept_snapshots(pages).agg(times.as_micros(F.max("snapshot_ts"))).first()[0]
     end = F.coalesce(F.col("valid_to"), times.micros_lit(last_kept))
@@ -279,7 +284,7 @@ def roster_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster stints, computed once per job and read back by the gate."""
-    return materialize(roster.roster_intervals(_statuses(_pages(spark, data_dir))))
+    return materialize(roster.roster_intervals(_statuses(_parsed(spark, data_dir))))
 
 
 def roster_gate(spark: SparkSession, data_dir: str) -> DataFrame:

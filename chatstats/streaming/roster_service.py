@@ -48,6 +48,7 @@ def _write_increment(df: DataFrame, path: str, increment: int) -> None:
 def refresh_roster(spark: SparkSession, pages: DataFrame, root: str, n: int = roster.ROSTER_SIZE) -> int:
     """Process snapshots in ``pages`` newer than the store; return how many were kept."""
     paths = store_paths(root)
+    pages = materialize(roster.parsed_pages(pages))
     stored = read_if_exists(spark, paths["snapshots"])
     last_us = (
         stored.agg(times.as_micros(F.max("snapshot_ts"))).first()[0] if stored is not None else None
