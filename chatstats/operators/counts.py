@@ -28,9 +28,12 @@ from chatstats.operators.catalog import Dictionary
 POSITION = chat.POSITION
 
 # Time bucket column of bucketed activity, and the bucket width of session
-# scans: narrower buckets split a hot channel's busy hours over more tasks.
+# scans. A window cannot split a skewed partition, so the width bounds the
+# largest task: a channel with a third of a week's rows puts about 1/2000 of
+# all rows in each 5-minute bucket. Narrower buckets only add local sessions
+# (at most one per channel and bucket), which stay far fewer than messages.
 BUCKET = "_bucket"
-SESSION_BUCKET_MINUTES = 15
+SESSION_BUCKET_MINUTES = 5
 
 
 def hour_start(ts: str | Column = "ts") -> Column:
