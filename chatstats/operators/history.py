@@ -49,7 +49,7 @@ def reconcile(channel_history: DataFrame, total_history: DataFrame) -> DataFrame
 def drop_retried(history: DataFrame, keys: Sequence[str], window_us: int = RETRY_WINDOW_US) -> DataFrame:
     """Remove rows repeating a row of the same key and count written within the window before.
 
-    The previous write of a key comes from one ordered pass over hour buckets
+    The previous write of a key comes from one ordered pass over time buckets
     (``sequence.previous_within``), so a key written very often is still
     spread over many tasks and the table is shuffled once.
     """

@@ -98,7 +98,7 @@ def previous_within(
     ts: str,
     within_us: int,
     out: str,
-    bucket_us: int = 3_600_000_000,
+    bucket_us: int = 300_000_000,
     distinct: bool = False,
 ) -> DataFrame:
     """Time of the row just before each row of its key (by ``order``) when at most ``within_us`` earlier.
@@ -111,7 +111,9 @@ def previous_within(
     ``(key, bucket)`` group sees every row that can be close enough, and the
     copies are dropped after it. With ``distinct``, exact duplicate rows are
     removed first, inside the same partitioning, so it costs no shuffle of
-    its own. Rows of a hot key are spread over its buckets.
+    its own. Rows of a hot key are spread over its buckets; the default
+    five-minute bucket keeps the copies for a look-back of seconds to a few
+    percent of the rows.
     """
     if within_us >= bucket_us:
         raise ValueError("the look-back must be shorter than a bucket")

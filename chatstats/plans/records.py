@@ -170,7 +170,7 @@ def resent_records(records: DataFrame, within_us: int = RESEND_WITHIN_US) -> Dat
     Producer retries re-send a line at a new offset a few seconds later, so it
     counts twice; exact copies of one position (segments read twice) are not
     re-sends and collapse first. Per topic and line value, the previous send
-    comes from one ordered pass over hour buckets (``sequence.previous_within``),
+    comes from one ordered pass over time buckets (``sequence.previous_within``),
     so a line repeated very often is spread over many tasks, no pairs are
     formed, and the records are shuffled once.
     """
