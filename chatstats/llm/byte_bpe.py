@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -67,7 +68,7 @@ class Transducer:
     are more than ``max_states``, which bounds the memory.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000):
         if missing := [b for b in range(256) if bytes([b]) not in ranks]:
             raise ValueError(f"the vocabulary lacks the single bytes {missing}")
         self.ranks = ranks
@@ -175,7 +176,7 @@ class TextEncoder(dict):
     As a dictionary it keeps the ids of words met before, up to ``max_words``.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 200_000):
         self.pieces = regex.compile(pattern).findall
         self.machine = Transducer(ranks)
         self.max_words = max_words
@@ -214,42 +215,73 @@ def decode_stream(ids: Iterable[int], token_bytes: dict[int, bytes], step: int =
     yield decoder.decode(b"".join(part), final=True)
 
 
-def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """Token ids of every whole text: ``doc_id`` and ``token_ids``.
+def build_encoder(ranks: dict[bytes, int]) -> TextEncoder:
+    gc.collect()  # states refer to each other; those of an earlier job may still be there
+    return TextEncoder(ranks)
 
-    ``token_ids`` is binary, four little-endian bytes an id. Null and empty
-    texts have no ids; repeated rows are encoded each. Strings that look like
-    special tokens are ordinary text.
-    """
-    ranks = share(documents.sparkSession.sparkContext, read_ranks(ranks_path))
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # States are many small objects; looking for cycles among them takes long.
-        gc.disable()
-        encoder = once_per_worker(ranks, TextEncoder)
+def encode_batches(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    encoder = once_per_worker(ranks, build_encoder)
+    # States are many small objects, and searching them for cycles takes long.
+    gc.disable()
+    try:
         for batch in text_slices(batches):
             ids = [encoder.encode(raw.decode("utf-8", "replace")) for raw in raw_texts(batch)]
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "token_ids"]
             )
+    finally:
+        gc.enable()
+
+
+def decode_batches(batches: Iterable[pa.RecordBatch], token_bytes: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "token_ids"):
+        texts = [
+            "".join(decode_stream(np.frombuffer(ids or b"", "<u4").tolist(), token_bytes))
+            for ids in batch.column("token_ids").to_pylist()
+        ]
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+
+
+TOKEN_IDS = T.StructField("token_ids", T.BinaryType())
+TEXT = T.StructField("text", T.StringType())
+
+
+def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """Token ids of every whole text: ``doc_id`` and ``token_ids``.
 
+    ``token_ids`` is binary, four little-endian bytes an id. Null and empty
+    texts have no ids; repeated rows are encoded each. Strings that look like
+    special tokens are ordinary text.
+    """
+    ranks = share(documents.sparkSession.sparkContext, read_ranks(ranks_path))
     rows = documents.select("doc_id", "text")
-    return rows.mapInArrow(encode, T.StructType([rows.schema["doc_id"], T.StructField("token_ids", T.BinaryType())]))
+    schema = T.StructType([rows.schema["doc_id"], TOKEN_IDS])
+    return rows.mapInArrow(lambda batches: encode_batches(batches, ranks), schema)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Adds ``text``, decoded from ``token_ids``, to the output of ``encode_texts``."""
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(tokens)
+    ranks = share(encoded.sparkSession.sparkContext, read_ranks(ranks_path))
+    rows = encoded.select("doc_id", "token_ids")
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = vocabulary.value
-        for batch in text_slices(batches, "token_ids"):
-            texts = [
-                "".join(decode_stream(np.frombuffer(ids or b"", "<u4").tolist(), token_bytes))
-                for ids in batch.column("token_ids").to_pylist()
-            ]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+        token_bytes = once_per_worker(ranks, lambda known: {rank: token for token, rank in known.items()})
+        return decode_batches(batches, token_bytes)
 
-    rows = encoded.select("doc_id", "token_ids")
-    return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())]))
+    return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, TEXT]))
+
+
+def round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one pass: ``doc_id``, ``token_ids``, ``text``.
+
+    Each Python worker then does both with one vocabulary.
+    """
+    ranks = share(documents.sparkSession.sparkContext, read_ranks(ranks_path))
+    rows = documents.select("doc_id", "text")
+
+    def both(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_bytes = once_per_worker(ranks, build_encoder).machine.token_bytes
+        return decode_batches(encode_batches(batches, ranks), token_bytes)
+
+    return rows.mapInArrow(both, T.StructType([rows.schema["doc_id"], TOKEN_IDS, TEXT]))

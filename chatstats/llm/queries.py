@@ -68,9 +68,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes every document with the byte-level vocabulary and decodes the ids:
     number of ids, their SHA-256, and the SHA-256 of the decoded bytes."""
-    ranks = vocabulary(BYTE_RANKS)
-    encoded = byte_bpe.encode_texts(read(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode_ids(encoded, ranks).select(
+    documents = read(spark, data_dir, "documents")
+    return byte_bpe.round_trip(documents, vocabulary(BYTE_RANKS)).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
