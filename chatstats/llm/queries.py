@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatstats.llm import byte_bpe, contamination, simhash, token_counts, token_files
+from chatstats.llm import (
+    byte_bpe,
+    contamination,
+    quality_crf,
+    quality_rules,
+    simhash,
+    token_counts,
+    token_files,
+)
 from chatstats.session import fresh_dir, materialize
 from chatstats.sources.tables import table_path
 
@@ -24,6 +32,26 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def fold(folds: int) -> Column:
+    """Which of ``folds`` parts a document belongs to, by the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by the line model, fitted on two of three folds of the labels."""
+    documents = read(spark, data_dir, "documents")
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    field = quality_crf.train(documents, read(spark, data_dir, "labels").where(~held_out))
+    return quality_crf.score(documents, field).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, repetition and compression rules for every document."""
+    return quality_rules.quality_rules(read(spark, data_dir, "documents"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 2,048-token window."""
     return token_counts.token_counts(read(spark, data_dir, "documents"), vocabulary(WORD_TOKENIZER))
