@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatstats.llm import (
     byte_bpe,
     contamination,
+    personal_data,
     quality_crf,
     quality_rules,
     simhash,
@@ -47,6 +48,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document: counts by kind, a digest of those
+    found by fixed rules, and the list of all, with passwords and keys."""
+    documents = read(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.train_secrets(documents))
+    ruled = F.filter("found", lambda span: span["kind"] < 4)
+    counts = [personal_data.number_of(F.col("found"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id",
+        *counts[:4],
+        F.sha2(personal_data.listing(ruled).cast("binary"), 256).alias("base_sha256"),
+        personal_data.listing(F.col("found")).alias("spans"),
+        counts[4],
+    )
+
+
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, repetition and compression rules for every document."""
     return quality_rules.quality_rules(read(spark, data_dir, "documents"))
