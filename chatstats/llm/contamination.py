@@ -159,7 +159,25 @@ def contained_items(
     return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], schema)
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no item; all columns stay as they are."""
-    leaks = contained_items(documents, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["leaking_id"]), "left_anti")
+def without_leaks(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_containment: float = MIN_CONTAINMENT,
+    block_items: int = BLOCK_ITEMS,
+) -> DataFrame:
+    """The documents that contain no item, with all their columns; see ``contained_items``."""
+    context = documents.sparkSession.sparkContext
+
+    def drop_block(rest: DataFrame, items: list[tuple]) -> DataFrame:
+        shared = share(context, items)
+
+        def drop(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            engine = once_per_worker(shared, lambda value: ItemSearch(value, min_containment))
+            for batch in text_slices(batches):
+                clean = np.ones(len(batch), bool)
+                clean[[row for row, _, _ in engine.search(filled(batch))]] = False
+                yield batch.filter(pa.array(clean))
+
+        return rest.mapInArrow(drop, rest.schema)
+
+    return reduce(drop_block, item_blocks(benchmark, block_items), documents)

@@ -271,8 +271,14 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def redact(documents: DataFrame, model: SecretModel) -> DataFrame:
-    """The documents with personal data replaced in ``text``; null texts stay null."""
+    """The documents with personal data replaced in ``text``; null texts stay null.
+
+    Where there is a column ``n_chars``, it gets the new length.
+    """
     text = F.col("text")
     ruled = rule_spans(text)
     secrets = F.filter(candidates(text), model.accepts)
-    return documents.withColumn("text", redacted(text, F.array_sort(F.concat(ruled, secrets))))
+    clean = documents.withColumn("text", redacted(text, F.array_sort(F.concat(ruled, secrets))))
+    if "n_chars" not in documents.columns:
+        return clean
+    return clean.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatstats.llm import (
+    attention_lm,
     byte_bpe,
     contamination,
     personal_data,
@@ -85,6 +86,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.contained_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by a language model fitted on six of
+    seven folds, beside that by word counts."""
+    documents = read(spark, data_dir, "documents")
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    scored = attention_lm.score_texts(documents, ~held_out, vocabulary(WORD_TOKENIZER), end_id=49_407)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as token files and reads them back: each document's
     place in the whole sequence of ids, its number of ids and their CRC-32."""

@@ -118,3 +118,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
         "fingerprint", F.coalesce("component", "head").alias("component_id")
     )
     return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The first document of each near-duplicate group, with all its columns.
+
+    That is the one with the smallest id; of repeated rows one stays. Rows
+    without a document id cannot be told apart and are left out.
+    """
+    groups = near_duplicates(documents, shingle_words, max_bits)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = documents.join(first, documents["doc_id"] == first["kept_id"], "left_semi")
+    return kept.dropDuplicates(["doc_id"])
