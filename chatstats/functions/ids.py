@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ID_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-
+from chatstats.functions import times
 
 def key_text(timestamp: Column, *keys: Column) -> Column:
-    return F.concat_ws(" ", F.date_format(timestamp, ID_TIME_FORMAT), *keys)
+    return F.concat_ws(" ", times.utc_text(timestamp), *keys)
 
 
 def uuid_from_md5(text: Column) -> Column:

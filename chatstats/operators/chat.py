@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatstats.functions import text
+from chatstats.functions import text, times
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -170,7 +170,7 @@ def feed_line_kinds(feed_lines: DataFrame, daemon: str = text.DEFAULT_DAEMON) ->
     """Daily line counts per feed and kind (keepalive, chat, other)."""
     return (
         feed_lines.select(
-            F.to_date("received_ts").alias("day"),
+            times.utc_day("received_ts").alias("day"),
             "feed",
             line_kind(F.col("line"), daemon).alias("kind"),
         )

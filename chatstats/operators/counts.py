@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatstats.functions import ids, text
+from chatstats.functions import ids, text, times
 from chatstats.operators import chat, sequence
 from chatstats.operators.catalog import Dictionary
 
@@ -37,7 +37,7 @@ SESSION_BUCKET_MINUTES = 5
 
 
 def hour_start(ts: str | Column = "ts") -> Column:
-    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
+    return times.utc_hour(ts)
 
 
 def match_emotes(records: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -124,13 +124,13 @@ def emote_totals(occ: DataFrame) -> DataFrame:
 
 
 def daily_channel_counts(occ: DataFrame) -> DataFrame:
-    return occ.groupBy(F.to_date("ts").alias("day"), "channel", "emote").agg(
+    return occ.groupBy(times.utc_day("ts").alias("day"), "channel", "emote").agg(
         F.count(F.lit(1)).alias("count")
     )
 
 
 def daily_totals(occ: DataFrame) -> DataFrame:
-    return occ.groupBy(F.to_date("ts").alias("day"), "emote").agg(
+    return occ.groupBy(times.utc_day("ts").alias("day"), "emote").agg(
         F.count(F.lit(1)).alias("count")
     )
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatstats.functions import times
+
 from chatstats.operators import sequence
 
 # A repeat arrives within a few seconds; genuine rows of the same key are at
@@ -21,23 +23,23 @@ RETRY_WINDOW_US = 5 * 1_000_000
 
 
 def daily_channel_rollup(history: DataFrame) -> DataFrame:
-    return history.groupBy(F.to_date("timestamp").alias("day"), "channel", "emote").agg(
+    return history.groupBy(times.utc_day("timestamp").alias("day"), "channel", "emote").agg(
         F.sum("count").cast("bigint").alias("count"), F.count(F.lit(1)).alias("rows")
     )
 
 
 def daily_total_rollup(history: DataFrame) -> DataFrame:
-    return history.groupBy(F.to_date("timestamp").alias("day"), "emote").agg(
+    return history.groupBy(times.utc_day("timestamp").alias("day"), "emote").agg(
         F.sum("count").cast("bigint").alias("count"), F.count(F.lit(1)).alias("rows")
     )
 
 
 def reconcile(channel_history: DataFrame, total_history: DataFrame) -> DataFrame:
     """Per day and emote: stored totals against the sum of stored channel counts."""
-    ch = channel_history.groupBy(F.to_date("timestamp").alias("day"), "emote").agg(
+    ch = channel_history.groupBy(times.utc_day("timestamp").alias("day"), "emote").agg(
         F.sum("count").cast("bigint").alias("channel_sum")
     )
-    tot = total_history.groupBy(F.to_date("timestamp").alias("day"), "emote").agg(
+    tot = total_history.groupBy(times.utc_day("timestamp").alias("day"), "emote").agg(
         F.sum("count").cast("bigint").alias("total_sum")
     )
     joined = ch.join(tot, ["day", "emote"], "full")

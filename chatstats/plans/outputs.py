@@ -39,15 +39,15 @@ def hourly_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_counts_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append hourly per-channel rows to the per-channel table, skipping known ids."""
+    """Write the recounted hours to the per-channel table, in place of earlier counts."""
     path = os.path.join(fresh_dir(spark, "tables"), sink_tables.CHANNEL_COUNTS_TABLE)
-    return sink_tables.append_new_rows(spark, hourly_channel_rows(spark, data_dir), path)
+    return sink_tables.replace_hours(spark, hourly_channel_rows(spark, data_dir), path)
 
 
 def total_counts_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append hourly overall rows to the overall table, skipping known ids."""
+    """Write the recounted hours to the overall table, in place of earlier counts."""
     path = os.path.join(fresh_dir(spark, "tables"), sink_tables.TOTAL_COUNTS_TABLE)
-    return sink_tables.append_new_rows(spark, hourly_total_rows(spark, data_dir), path)
+    return sink_tables.replace_hours(spark, hourly_total_rows(spark, data_dir), path)
 
 
 def upsert_counts(spark: SparkSession, stored: DataFrame, new_rows: DataFrame, path: str) -> DataFrame:
@@ -74,9 +74,12 @@ def counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_line_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both count tables from the whole stored topic, replacing their contents."""
-    root = fresh_dir(spark, "tables")
+def topic_line_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild both count tables from the whole stored topic, replacing their contents.
+
+    The tables lie in the folder ``root``, by default a new one.
+    """
+    root = root or fresh_dir(spark, "tables")
     occ = occurrences(spark, data_dir)
     per_channel = counts.hourly_channel_counts(occ).persist()
     try:

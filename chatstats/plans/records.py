@@ -101,9 +101,6 @@ SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
 FROM p WHERE epoch_us("timestamp") - epoch_us(prev_ts) <= 10000000
 """
 
-__all__ = ["MESSAGE_TABLE_SQL", "MESSAGE_WORDS_SQL"]
-
-
 def record_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored record decoded to ``line, ts``; repeats included."""
     return chat.record_values(tables.topic_records(spark, data_dir))
@@ -137,7 +134,7 @@ def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = chat.parse_rejects(tables.topic_records(spark, data_dir))
     path = os.path.join(fresh_dir(spark, "parse_quarantine"), "data")
     sink_tables.write_parquet(rejects, path, mode="overwrite", partition_by=["reason"])
-    return spark.read.parquet(path).select(
+    return sink_tables.read_written(spark, path, rejects.schema).select(
         *chat.POSITION, "timestamp", "line", "reason"
     )
 

@@ -287,9 +287,15 @@ def _intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(roster.roster_intervals(_statuses(_parsed(spark, data_dir))))
 
 
+def _message_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, time and channel of each distinct message; the text is not carried along."""
+    parsed = chat.parsed_messages(tables.topic_records(spark, data_dir))
+    return chat.dedupe_positions(parsed.select(*chat.POSITION, "ts", "channel"))
+
+
 def roster_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat messages admitted while their channel was on the roster."""
-    messages = chat.parse_chat(tables.topic_records(spark, data_dir))
+    messages = _message_times(spark, data_dir)
     return roster.admit(messages, _intervals(spark, data_dir)).select(
         *chat.POSITION, "ts", "channel"
     )
@@ -305,7 +311,7 @@ def gated_emote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_forwarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forwarding job: chat feed lines admitted by the roster, published to the topic."""
     lines = chat.chat_lines(chat.drop_keepalives(tables.feed_lines(spark, data_dir)))
-    admitted = roster.admit(lines, _intervals(spark, data_dir), "feed", "received_ts")
+    admitted = materialize(roster.admit(lines, _intervals(spark, data_dir), "feed", "received_ts"))
     out = fresh_dir(spark, "chat_topic")
     topic_sink.publish_lines(admitted, path=out)
     return admitted.select("line_id", "feed", "received_ts", "line")
@@ -317,9 +323,9 @@ def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Every message is marked in one pass (``roster.mark_admitted``), so the
     topic is parsed once and both counts come from one aggregation.
     """
-    messages = chat.parse_chat(tables.topic_records(spark, data_dir))
+    messages = _message_times(spark, data_dir)
     marked = roster.mark_admitted(messages, _intervals(spark, data_dir))
-    counted = marked.groupBy("channel", F.to_date("ts").alias("day")).agg(
+    counted = marked.groupBy("channel", times.utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if("on_roster").alias("on_roster")
     )
     return counted.select(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatstats.operators import catalog
 from chatstats.session import fresh_dir
+from chatstats.sinks.tables import read_written
 from chatstats.sources import tables
 from chatstats.sources.topic import stored_topic_stream
 from chatstats.streaming import counting_service, windows
@@ -70,9 +71,9 @@ def watermarked_emote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     windows.start_watermarked_counts(
         records, dictionary, WATERMARK_WINDOW, WATERMARK_DELAY, out, checkpoint, available_now=True
     ).awaitTermination()
-    return spark.read.schema(
-        "window_start timestamp, window_end timestamp, channel string, emote string, count long"
-    ).parquet(out)
+    return read_written(
+        spark, out, "window_start timestamp, window_end timestamp, channel string, emote string, count long"
+    )
 
 
 def windowed_emote_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,9 @@ def windowed_emote_counts_per_batch(spark: SparkSession, data_dir: str) -> DataF
     windows.start_per_batch_counts(
         records, dictionary, out, checkpoint, available_now=True
     ).awaitTermination()
-    return spark.read.parquet(out).select("batch_id", "timestamp", "channel", "emote", "count")
+    return read_written(
+        spark, out, "batch_id long, timestamp timestamp, channel string, emote string, count long"
+    )
 
 
 def chat_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,11 +87,8 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the work folder, for one run of a job."""
-    path = os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder, to be made by its first writer, below the work folder, for one run of a job."""
+    return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

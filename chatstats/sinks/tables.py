@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from chatstats.functions import times
@@ -39,10 +40,41 @@ def write_parquet(
 
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there."""
     try:
         return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table at ``path`` with its known schema; empty if no row was ever written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def replace_hours(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write whole hours of count rows, in place of what the table has of these hours.
+
+    A job that recounts an hour writes all of its rows, so counts that have
+    grown since, or rows that are gone, do not linger. Returns the table.
+    """
+    hour = F.floor(F.unix_micros("timestamp") / 3_600_000_000).alias("hour")
+    (
+        rows.select("*", hour)
+        .repartition("hour")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("hour")
+        .parquet(path)
+    )
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def append_new_rows(
@@ -55,6 +87,8 @@ def append_new_rows(
 ) -> DataFrame:
     """Append rows whose ``key`` is not yet in the table at ``path``; return the table.
 
+    ``key`` must be unique among ``rows``; count rows are, being aggregates.
+
     Appending never deletes files, so reading the table while appending to it
     is safe. The count tables' ids are derived from the row's window, so a
     new row can only collide with stored rows of the same ``time_col``: the
@@ -64,7 +98,7 @@ def append_new_rows(
     ``(time_col, key)``. Without a ``time_col`` every stored key is checked.
     """
     existing = read_if_exists(spark, path, fmt)
-    fresh = rows.dropDuplicates([key])
+    fresh = rows
     if existing is not None:
         bounded = time_col is not None and time_col in rows.columns and time_col in existing.columns
         if bounded:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatstats.sources.tables import TOPIC_RECORDS
+from chatstats.sources.tables import TOPIC_RECORDS, table_path
 
 
 def kafka_source_options(
@@ -42,9 +42,8 @@ def read_topic_stream(
     topic: str | None = None,
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
-    """Stream topic records; ``path`` is a folder, ``file_glob`` picks files in it.
+    """Stream topic records; ``path`` is a folder or a pattern of files and folders.
 
     With ``fmt="kafka"``, ``options`` are added to ``kafka_source_options(topic)``.
     """
@@ -54,11 +53,14 @@ def read_topic_stream(
     reader = spark.readStream.format(fmt).options(**(options or {})).schema(TOPIC_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(path)
 
 
 def stored_topic_stream(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
-    """The stored ``topic_records`` table of ``data_dir`` replayed as a stream."""
-    return read_topic_stream(spark, data_dir, file_glob="topic_records.parquet", **kwargs)
+    """The stored ``topic_records`` table of ``data_dir`` replayed as a stream.
+
+    A file stream takes folders or patterns; the table can be one file or a
+    folder of part files, and the pattern (which only the table matches) reads
+    both.
+    """
+    return read_topic_stream(spark, f"{table_path(data_dir, 'topic_records')[:-1]}[t]", **kwargs)

@@ -15,7 +15,7 @@ Partitions are written with dynamic overwrite, so a batch replayed after a
 failure replaces its own deltas and leaves the tables unchanged. Late records
 simply add a delta to their (older) hour; nothing is dropped. The tables that
 readers see sum the deltas per key (``channel_counts`` / ``total_counts``);
-``compact`` folds the deltas into one snapshot when they pile up.
+``compact`` stores those sums when the deltas pile up, and readers go on from there.
 
 Step 2 keeps one state key per occurrence, so its state grows with the
 topic. It is needed where copies of a record can arrive (replaying stored
@@ -37,9 +37,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatstats.operators import chat, counts
 from chatstats.operators.catalog import Dictionary
+from chatstats.sinks.tables import read_written
 
 CHANNEL_DELTAS = "channel_deltas"
 TOTAL_DELTAS = "total_deltas"
+CHANNEL_KEYS = ["window_start", "channel", "emote"]
+TOTAL_KEYS = ["window_start", "emote"]
 
 
 def new_occurrences(stream: DataFrame, dictionary: Dictionary, dedupe: bool = True) -> DataFrame:
@@ -104,25 +107,42 @@ class CountingService:
         return writer.start()
 
 
+def _summed(spark: SparkSession, root: str, table: str, keys: list[str]) -> DataFrame:
+    """Counts per key: the latest compacted table plus the deltas of later batches."""
+    columns = ", ".join(f"{k} {'timestamp' if k == 'window_start' else 'string'}" for k in keys)
+    deltas = read_written(spark, os.path.join(root, table), f"{columns}, count long, batch_id long")
+    compacted = read_written(spark, os.path.join(root, f"{table}_compacted"), f"{columns}, count long, through long")
+    through = compacted.agg(F.coalesce(F.max("through"), F.lit(-1))).first()[0]
+    rows = compacted.where(F.col("through") == through).drop("through").unionByName(
+        deltas.where(F.col("batch_id") > through).drop("batch_id")
+    )
+    return rows.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def channel_counts(spark: SparkSession, root: str) -> DataFrame:
     """The per-channel counts table: ``id, emote, channel, count, timestamp``."""
-    deltas = spark.read.parquet(os.path.join(root, CHANNEL_DELTAS))
-    summed = deltas.groupBy("window_start", "channel", "emote").agg(
-        F.sum("count").cast("bigint").alias("count")
-    )
-    return counts.stamp_channel_rows(summed)
+    return counts.stamp_channel_rows(_summed(spark, root, CHANNEL_DELTAS, CHANNEL_KEYS))
 
 
 def total_counts(spark: SparkSession, root: str) -> DataFrame:
     """The overall counts table: ``id, emote, count, timestamp``."""
-    deltas = spark.read.parquet(os.path.join(root, TOTAL_DELTAS))
-    summed = deltas.groupBy("window_start", "emote").agg(
-        F.sum("count").cast("bigint").alias("count")
-    )
-    return counts.stamp_total_rows(summed)
-
-
-def compact(spark: SparkSession, root: str, out: str) -> None:
-    """Materialise both tables from their deltas under ``out``."""
-    channel_counts(spark, root).write.mode("overwrite").parquet(os.path.join(out, "channel"))
-    total_counts(spark, root).write.mode("overwrite").parquet(os.path.join(out, "total"))
+    return counts.stamp_total_rows(_summed(spark, root, TOTAL_DELTAS, TOTAL_KEYS))
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Store the sums of all batches so far; readers then need no earlier deltas.
+
+    Run it while no batch is being written. Deltas up to the stored batch and
+    older compacted tables can be deleted afterwards.
+    """
+    for table, keys in ((CHANNEL_DELTAS, CHANNEL_KEYS), (TOTAL_DELTAS, TOTAL_KEYS)):
+        deltas = read_written(spark, os.path.join(root, table), "batch_id long")
+        last = deltas.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            (
+                _summed(spark, root, table, keys)
+                .withColumn("through", F.lit(last))
+                .write.mode("append")
+                .partitionBy("through")
+                .parquet(os.path.join(root, f"{table}_compacted"))
+            )

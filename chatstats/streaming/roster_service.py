@@ -1,19 +1,17 @@
 """Incremental upkeep of the roster tables, in batch or from a stream of crawls.
 
-The store under ``root`` holds three tables:
+The store under ``root`` holds two tables:
 
-* ``snapshots`` - kept snapshot times already processed (the bookmark);
 * ``rosters``   - ``snapshot_ts, channel, position`` per kept snapshot;
-* ``statuses``  - ``snapshot_ts, channel, status`` (started / kept / stopped).
-
-Each increment processes the kept snapshots newer than the bookmark, using
-the last stored roster as the previous one, so a restart resumes where the
-store ends and processing snapshots in any batching gives the same tables as
-a rebuild. Rows of one increment go to their own partition, written with
-dynamic overwrite, and the bookmark is written last: an increment that dies
-half-way is redone in full on rerun and leaves no duplicates. Snapshots older
-than the bookmark are ignored, and each crawl's pages must arrive together
-(one file per crawl on a stream).
+* ``snapshots`` - the kept snapshot times whose rosters are complete.
+
+Statuses (started / kept / stopped) follow from these and are worked out when
+they are read, so a crawl that arrives late changes those of the crawl after
+it as well, and any batching gives the same tables as a rebuild. Each
+increment processes the kept snapshots that the store lacks. Its rows go to
+their own partition, and its snapshot times are written last: rosters of an
+increment that died half-way are not read, and a rerun redoes them. Each
+crawl's pages must arrive together (one file per crawl on a stream).
 """
 
 from __future__ import annotations
@@ -27,12 +25,18 @@ from pyspark.sql.streaming import StreamingQuery
 from chatstats.functions import times
 from chatstats.operators import roster
 from chatstats.session import materialize
-from chatstats.sinks.tables import read_if_exists
+from chatstats.sinks.tables import read_written
 from chatstats.sources.tables import DIRECTORY_PAGES
 
 
-def store_paths(root: str) -> dict[str, str]:
-    return {name: os.path.join(root, name) for name in ("snapshots", "rosters", "statuses")}
+SCHEMAS = {
+    "rosters": "snapshot_ts timestamp, channel string, position int, increment long",
+    "snapshots": "snapshot_ts timestamp, increment long",
+}
+
+
+def _stored(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return read_written(spark, os.path.join(root, table), SCHEMAS[table])
 
 
 def _write_increment(df: DataFrame, path: str, increment: int) -> None:
@@ -46,51 +50,32 @@ def _write_increment(df: DataFrame, path: str, increment: int) -> None:
 
 
 def refresh_roster(spark: SparkSession, pages: DataFrame, root: str, n: int = roster.ROSTER_SIZE) -> int:
-    """Process snapshots in ``pages`` newer than the store; return how many were kept."""
-    paths = store_paths(root)
+    """Process the snapshots in ``pages`` that the store lacks; return how many were kept."""
     pages = materialize(roster.parsed_pages(pages))
-    stored = read_if_exists(spark, paths["snapshots"])
-    last_us = (
-        stored.agg(times.as_micros(F.max("snapshot_ts"))).first()[0] if stored is not None else None
-    )
-    last_ts = None if last_us is None else times.micros_lit(last_us)
-
-    new_snaps = roster.kept_snapshots(pages)
-    if last_ts is not None:
-        new_snaps = new_snaps.where(F.col("snapshot_ts") > last_ts)
-    new_snaps = materialize(new_snaps)
-    bounds = new_snaps.agg(times.as_micros(F.min("snapshot_ts")), F.count(F.lit(1))).first()
-    if not bounds[1]:
+    known = _stored(spark, root, "snapshots").select("snapshot_ts")
+    new_snaps = materialize(roster.kept_snapshots(pages).join(known, "snapshot_ts", "left_anti"))
+    first, count = new_snaps.agg(times.as_micros(F.min("snapshot_ts")), F.count(F.lit(1))).first()
+    if not count:
         return 0
-    increment = int(bounds[0])
-
-    new_pages = pages.join(new_snaps, "snapshot_ts", "left_semi")
-    new_rosters = roster.top_channels(new_pages, n)
+    new_rosters = roster.top_channels(pages.join(new_snaps, "snapshot_ts", "left_semi"), n)
     _write_increment(
-        new_rosters.select("snapshot_ts", "channel", F.col("rank").alias("position")),
-        paths["rosters"],
-        increment,
+        new_rosters.select("snapshot_ts", "channel", F.col("rank").cast("int").alias("position")),
+        os.path.join(root, "rosters"),
+        first,
     )
-    # The statuses diff the rosters just written (read back, not recomputed)
-    # against the last stored roster before this increment.
-    written = spark.read.parquet(paths["rosters"]).where(F.col("increment") == F.lit(increment))
-    snaps_all = new_snaps
-    rosters_all = written.select("snapshot_ts", "channel")
-    if last_ts is not None:
-        seed = spark.read.parquet(paths["rosters"]).where(F.col("snapshot_ts") == last_ts)
-        snaps_all = snaps_all.unionByName(stored.where(F.col("snapshot_ts") == last_ts).select("snapshot_ts"))
-        rosters_all = rosters_all.unionByName(seed.select("snapshot_ts", "channel"))
-    statuses = roster.roster_statuses(rosters_all, snaps_all)
-    if last_ts is not None:
-        statuses = statuses.where(F.col("snapshot_ts") > last_ts)
-
-    _write_increment(statuses, paths["statuses"], increment)
-    _write_increment(new_snaps, paths["snapshots"], increment)
-    return int(bounds[1])
+    _write_increment(new_snaps, os.path.join(root, "snapshots"), first)
+    return count
 
 
 def read_store(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spark.read.parquet(store_paths(root)[table]).drop("increment")
+    """``snapshots``, ``rosters`` or ``statuses`` of the store."""
+    snapshots = _stored(spark, root, "snapshots")
+    if table == "snapshots":
+        return snapshots.drop("increment")
+    rosters = _stored(spark, root, "rosters").join(snapshots, ["snapshot_ts", "increment"], "left_semi")
+    if table == "rosters":
+        return rosters.select("snapshot_ts", "channel", "position")
+    return roster.roster_statuses(rosters, snapshots.drop("increment"))
 
 
 def start_roster_stream(

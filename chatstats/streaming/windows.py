@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatstats.operators import chat, counts
 from chatstats.operators.catalog import Dictionary
+from chatstats.sinks.tables import read_written
 from chatstats.streaming.counting_service import _write_batch_partition, new_occurrences
 
 
@@ -60,7 +61,11 @@ def event_time_counts(spark: SparkSession, root: str) -> DataFrame:
     The newest update is picked with ``max_by`` on the batch id: a hash
     aggregate that combines map-side, with no sort.
     """
-    updates = spark.read.parquet(os.path.join(root, "updates"))
+    updates = read_written(
+        spark,
+        os.path.join(root, "updates"),
+        "window_start timestamp, window_end timestamp, channel string, emote string, count long, batch_id long",
+    )
     newest = updates.groupBy("window_start", "channel", "emote").agg(
         F.max_by(F.struct("window_end", "count"), "batch_id").alias("_n")
     )
@@ -103,8 +108,9 @@ def start_per_batch_counts(
     checkpoint: str,
     available_now: bool = False,
     interval: str = "10 seconds",
+    dedupe: bool = True,
 ) -> StreamingQuery:
-    occ = new_occurrences(records, dictionary)
+    occ = new_occurrences(records, dictionary, dedupe)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         per_batch = batch.groupBy("channel", "emote").agg(F.count(F.lit(1)).alias("count"))

@@ -144,6 +144,31 @@ def test_incremental_equals_rebuild(spark, sf001, tmp_path):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
 
 
+def test_late_and_interrupted_increments_equal_a_rebuild(spark, tmp_path):
+    pages = _golden_pages(spark)
+    full, late = str(tmp_path / "full"), str(tmp_path / "late")
+    roster_service.refresh_roster(spark, pages, full)
+    roster_service.refresh_roster(spark, pages.where(F.col("snapshot_ts") != F.lit(T[1])), late)
+    roster_service.refresh_roster(spark, pages.where(F.col("snapshot_ts") == F.lit(T[1])), late)
+    # Rosters of an increment that died before it stored its snapshot times.
+    half = roster_service.read_store(spark, full, "rosters").where(F.col("snapshot_ts") == F.lit(T[0]))
+    half.withColumn("increment", F.lit(5)).write.mode("append").partitionBy("increment").parquet(f"{late}/rosters")
+    for table in ("rosters", "statuses", "snapshots"):
+        a = roster_service.read_store(spark, full, table)
+        b = roster_service.read_store(spark, late, table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_empty_and_failed_crawls_give_empty_tables(spark, tmp_path):
+    pages = _golden_pages(spark)
+    # The third made-up crawl fails, the fifth is a valid empty listing.
+    for number, snapshots in ((2, 0), (4, 1)):
+        root = str(tmp_path / str(number))
+        roster_service.refresh_roster(spark, pages.where(F.col("snapshot_ts") == F.lit(T[number])), root)
+        found = [roster_service.read_store(spark, root, t).count() for t in ("rosters", "statuses", "snapshots")]
+        assert found == [0, 0, snapshots]
+
+
 def test_roster_stream_one_file_per_crawl(spark, sf001, tmp_path):
     from chatstats.sources import tables
 

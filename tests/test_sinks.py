@@ -57,9 +57,33 @@ def test_topic_records_round_trip(spark, sf0001, tmp_path):
     assert decoded.exceptAll(lines).count() == 0 and lines.exceptAll(decoded).count() == 0
 
 
-def test_replay_replaces_contents(spark, sf0001):
-    first = outputs.topic_line_replay(spark, sf0001).count()
-    assert first == outputs.topic_line_replay(spark, sf0001).count()
+def test_replay_replaces_contents(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    want = outputs.topic_line_replay(spark, sf0001, root).count()
+    path = f"{root}/{sink_tables.CHANNEL_COUNTS_TABLE}"
+    stale = spark.read.parquet(path).limit(3).withColumn("id", F.concat(F.lit("old-"), "id"))
+    stale.write.mode("append").parquet(path)
+    assert spark.read.parquet(path).count() == want + 3
+    assert outputs.topic_line_replay(spark, sf0001, root).count() == want
+
+
+def test_recounted_hours_replace_earlier_counts(spark, sf0001, tmp_path):
+    rows = outputs.hourly_channel_rows(spark, sf0001)
+    path = str(tmp_path / "counts")
+    early = rows.withColumn("count", F.lit(0).cast("long"))
+    sink_tables.replace_hours(spark, early, path)
+    table = sink_tables.replace_hours(spark, rows, path)
+    assert table.exceptAll(rows).count() == 0 and rows.exceptAll(table).count() == 0
+
+
+def test_ids_and_hours_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    want = {(row.id, row["count"]) for row in outputs.hourly_channel_rows(spark, sf0001).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        found = {(row.id, row["count"]) for row in outputs.hourly_channel_rows(spark, sf0001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == want
 
 
 def test_kafka_options():

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from chatstats.operators import catalog, counts
+from chatstats.plans import records as records_jobs
+from chatstats.plans import streams
 from chatstats.sources import tables
 from chatstats.sources.topic import read_topic_stream
 from chatstats.streaming import counting_service, windows
@@ -135,3 +137,53 @@ def test_stream_without_dedupe_state_counts_a_copy_free_topic_exactly(spark, sf0
     stream = read_topic_stream(spark, str(incoming / "*"))
     service.start(stream, str(tmp_path / "ckpt"), available_now=True, dedupe=False).awaitTermination()
     assert _same(counting_service.channel_counts(spark, root), want)
+
+
+def _copy_tables(spark, source, target, records):
+    tables.catalog_responses(spark, source).write.parquet(f"{target}/catalog_responses.parquet")
+    records.write.parquet(f"{target}/topic_records.parquet")
+    return str(target)
+
+
+def test_streams_read_a_folder_of_part_files(spark, sf0001, tmp_path):
+    records = tables.topic_records(spark, sf0001)
+    folder = _copy_tables(spark, sf0001, tmp_path, records.repartition(3))
+    assert _same(streams.emote_count_stream(spark, folder), streams.emote_count_stream(spark, sf0001))
+    assert _same(streams.chat_topic_source(spark, folder), streams.chat_topic_source(spark, sf0001))
+
+
+def test_jobs_on_a_topic_without_emotes_or_rejects_return_empty_tables(spark, sf0001, tmp_path):
+    # A made-up chat line that uses no emote.
+    line = ":a!a@a.irc PRIVMSG #b :nothing here"
+    one = tables.topic_records(spark, sf0001).limit(1).withColumn("value", F.lit(line).cast("binary"))
+    folder = _copy_tables(spark, sf0001, tmp_path, one)
+    for job in (
+        streams.emote_count_stream,
+        streams.emote_total_stream,
+        streams.windowed_emote_counts,
+        streams.watermarked_emote_counts,
+        streams.windowed_emote_counts_per_batch,
+        records_jobs.parse_rejects,
+    ):
+        assert job(spark, folder).count() == 0
+
+
+def test_per_batch_counts_add_up_to_the_totals(spark, sf0001):
+    d, _, _ = _batch_rows(spark, sf0001)
+    exact = counts.channel_totals(counts.emote_occurrences(tables.topic_records(spark, sf0001), d))
+    found = streams.windowed_emote_counts_per_batch(spark, sf0001)
+    assert _same(found.groupBy("channel", "emote").agg(F.sum("count").alias("count")), exact)
+
+
+def test_compaction_changes_no_count_and_later_batches_add_to_it(spark, sf0001, tmp_path):
+    d, want, want_total = _batch_rows(spark, sf0001)
+    occ = counts.emote_occurrences(tables.topic_records(spark, sf0001), d)
+    root = str(tmp_path / "service")
+    service = counting_service.CountingService(d, root)
+    service.process_batch(occ.where("offset % 2 = 0"), 0)
+    counting_service.compact(spark, root)
+    service.process_batch(occ.where("offset % 2 = 1"), 1)
+    assert _same(counting_service.channel_counts(spark, root), want)
+    counting_service.compact(spark, root)
+    assert _same(counting_service.channel_counts(spark, root), want)
+    assert _same(counting_service.total_counts(spark, root), want_total)
