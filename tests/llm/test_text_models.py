@@ -50,7 +50,8 @@ def test_spliced_chunks_count_as_the_whole_text():
 
 def test_distinct_words_give_the_ids_of_the_texts():
     definition = open(vocabulary("word_bpe_49k.json"), encoding="utf-8").read()
-    texts = random_texts(300, 40)
+    spellings = ["The", "thé,", "THÉ!!", "ΟΔΟΣ", "İstanbul", "e\u0301t\u00e9", "x²", "don't", "it's.", "a_b", "ﬁn", "각", "가", "<|ENDOFTEXT|>", "ǅ", "ß"]
+    texts = random_texts(300, 40) + spellings + [" ".join(spellings)]
     ids, bounds = WordEncoder(definition).encode(pa.array(texts))
     for text, start, end in zip(texts, bounds, bounds[1:]):
         assert ids[start:end].tolist() == load_tokenizer_once(definition).encode(text, add_special_tokens=False).ids
