@@ -109,6 +109,14 @@ def emote_catalog_all(responses: DataFrame) -> DataFrame:
     )
 
 
+def latest_set_codes(responses: DataFrame) -> DataFrame:
+    """Distinct ``emoticon_set, code`` of the latest usable flat catalog; elements lacking either are skipped."""
+    usable = usable_flat_responses(responses)
+    latest = usable.agg(F.max_by("response_id", F.struct("fetched_ts", "response_id")).alias("response_id"))
+    elements = usable.join(F.broadcast(latest), "response_id", "left_semi").select(F.explode("emoticons").alias("e"))
+    return elements.select("e.emoticon_set", "e.code").dropna().distinct()
+
+
 def emote_dictionary(responses: DataFrame) -> DataFrame:
     """Distinct codes found in any set or element of any usable response."""
     by_sets = emote_catalog_by_sets(responses).select("code")

@@ -268,6 +268,43 @@ def chat_sessions(activity: DataFrame, gap_minutes: int = 5) -> DataFrame:
     )
 
 
+def highlights(occ: DataFrame, min_count: int = 10, factor: int = 5) -> DataFrame:
+    """Minutes with at least ``min_count`` occurrences and ``factor`` times the hour before's average minute.
+
+    ``prior_hour`` counts the 60 minutes before, silent ones included;
+    ``top_emote`` is the minute's most used emote, the lowest of equal ones.
+    The window runs over one row per channel and minute, however busy the chat.
+    """
+    per_emote = occ.groupBy("channel", sequence.minute_bucket("ts", 1).alias("_minute"), "emote").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    minutes = per_emote.groupBy("channel", "_minute").agg(
+        F.sum("n").alias("count"), F.min(F.struct(-F.col("n"), "emote")).getField("emote").alias("top_emote")
+    )
+    hour_before = Window.partitionBy("channel").orderBy("_minute").rangeBetween(-60, -1)
+    return (
+        minutes.withColumn("prior_hour", F.coalesce(F.sum("count").over(hour_before), F.lit(0)))
+        .where((F.col("count") >= min_count) & (F.col("count") * 60 >= factor * F.col("prior_hour")))
+        .select("channel", F.timestamp_seconds(F.col("_minute") * 60).alias("minute"), "count", "prior_hour", "top_emote")
+    )
+
+
+def emotes_together(occ: DataFrame) -> DataFrame:
+    """Messages per pair of emotes they hold, ``emote_a`` before ``emote_b``: ``emote_a, emote_b, messages``.
+
+    Rows with a null ``emote_b`` count the messages that hold ``emote_a`` at
+    all. Pairs are made within a message, whose length is bounded.
+    """
+    held = occ.groupBy(*POSITION).agg(F.collect_set("emote").alias("emotes"))
+    firsts = held.select("emotes", F.explode("emotes").alias("emote_a"))
+    others = F.concat(F.array(F.lit(None).cast("string")), F.filter("emotes", lambda e: e > F.col("emote_a")))
+    return (
+        firsts.select("emote_a", F.explode(others).alias("emote_b"))
+        .groupBy("emote_a", "emote_b")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
 # ----------------------------------------------------------------- stamping
 
 

@@ -17,7 +17,7 @@ a channel that leaves and comes back starts again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatstats.functions import text
@@ -280,6 +280,33 @@ def _keyed_stints(messages: DataFrame, intervals: DataFrame, channel_col: str, t
     return probe, side, cond
 
 
+def quiet_spans(lines: DataFrame, stints: DataFrame, gap_minutes: int) -> DataFrame:
+    """Spans of more than ``gap_minutes`` of a stint in which the channel's feed had no line.
+
+    ``lines`` has ``feed, received_ts``; ``stints`` has ``channel, valid_from,
+    valid_to``, none of them open. Returns ``channel, gap_start, gap_end``.
+    Lines less than a gap apart cannot enclose one, so each stint's lines are
+    first reduced to the earliest and latest of every ``gap_minutes``; only
+    these few are put in order.
+    """
+    ends = stints.select("channel", "valid_from", F.explode(F.array("valid_from", "valid_to")).alias("first"))
+    heard = ends.withColumn("last", F.col("first"))
+    keyed = _keyed_stints(lines, stints, "feed", "received_ts")
+    if keyed is not None:
+        probe, side, cond = keyed
+        spells = (
+            probe.join(side, cond)
+            .groupBy("_ch", "valid_from", sequence.minute_bucket("received_ts", gap_minutes))
+            .agg(F.min("received_ts").alias("first"), F.max("received_ts").alias("last"))
+        )
+        heard = heard.union(spells.select("_ch", "valid_from", "first", "last"))
+    in_order = Window.partitionBy("channel", "valid_from").orderBy("first", "last")
+    spans = heard.select(
+        "channel", F.col("last").alias("gap_start"), F.lead("first").over(in_order).alias("gap_end")
+    )
+    return spans.where(F.unix_micros("gap_end") - F.unix_micros("gap_start") > gap_minutes * 60_000_000)
+
+
 def mark_admitted(
     messages: DataFrame,
     intervals: DataFrame,

@@ -282,7 +282,7 @@ def roster_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster_service.read_store(spark, root, "rosters")
 
 
-def _intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster stints, computed once per job and read back by the gate."""
     return materialize(roster.roster_intervals(_statuses(_parsed(spark, data_dir))))
 
@@ -296,7 +296,7 @@ def _message_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat messages admitted while their channel was on the roster."""
     messages = _message_times(spark, data_dir)
-    return roster.admit(messages, _intervals(spark, data_dir)).select(
+    return roster.admit(messages, stored_stints(spark, data_dir)).select(
         *chat.POSITION, "ts", "channel"
     )
 
@@ -305,13 +305,17 @@ def gated_emote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-channel counts over admitted messages only."""
     records, dictionary = load_inputs(spark, data_dir)
     occ = counts.emote_occurrences(records, dictionary)
-    return counts.hourly_channel_counts(roster.admit(occ, _intervals(spark, data_dir)))
+    return counts.hourly_channel_counts(roster.admit(occ, stored_stints(spark, data_dir)))
+
+
+def followed_chat(lines: DataFrame, stints: DataFrame) -> DataFrame:
+    """Feed lines with chat of channels that were on the roster when the line came; batch or stream."""
+    return roster.admit(chat.chat_lines(chat.drop_keepalives(lines)), stints, "feed", "received_ts")
 
 
 def chat_forwarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forwarding job: chat feed lines admitted by the roster, published to the topic."""
-    lines = chat.chat_lines(chat.drop_keepalives(tables.feed_lines(spark, data_dir)))
-    admitted = materialize(roster.admit(lines, _intervals(spark, data_dir), "feed", "received_ts"))
+    admitted = materialize(followed_chat(tables.feed_lines(spark, data_dir), stored_stints(spark, data_dir)))
     out = fresh_dir(spark, "chat_topic")
     topic_sink.publish_lines(admitted, path=out)
     return admitted.select("line_id", "feed", "received_ts", "line")
@@ -324,7 +328,7 @@ def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     topic is parsed once and both counts come from one aggregation.
     """
     messages = _message_times(spark, data_dir)
-    marked = roster.mark_admitted(messages, _intervals(spark, data_dir))
+    marked = roster.mark_admitted(messages, stored_stints(spark, data_dir))
     counted = marked.groupBy("channel", times.utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if("on_roster").alias("on_roster")
     )

@@ -12,13 +12,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatstats.operators import catalog
+from chatstats.plans.counting import CHAT_WORDS_CTES
+from chatstats.plans.roster_jobs import followed_chat, stored_stints
 from chatstats.session import fresh_dir
-from chatstats.sinks.tables import read_written
+from chatstats.sinks.tables import CHANNEL_COUNTS_TABLE, TOTAL_COUNTS_TABLE, read_written
 from chatstats.sources import tables
-from chatstats.sources.topic import stored_topic_stream
-from chatstats.streaming import counting_service, windows
+from chatstats.streaming import count_store, counting_service, forwarding, windows
 
 WINDOW = "15 minutes"
 WATERMARK_WINDOW = "1 hour"
@@ -29,10 +31,20 @@ SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "t
 FROM topic_records
 """
 
+# Stored counts of earlier weeks plus the topic's occurrences, in both count tables.
+STORED_COUNT_SUMS_SQL = CHAT_WORDS_CTES + """
+SELECT 'channel_emote_occurrences' AS table_name, channel, emote, sum(n)::BIGINT AS "count"
+FROM (SELECT channel, emote, "count" AS n FROM channel_emote_history
+      UNION ALL SELECT channel, emote, 1 FROM occ) GROUP BY ALL
+UNION ALL
+SELECT 'emote_occurrences', '', emote, sum(n)::BIGINT
+FROM (SELECT emote, "count" AS n FROM emote_total_history UNION ALL SELECT emote, 1 FROM occ) GROUP BY ALL
+"""
+
 
 def _stream_inputs(spark: SparkSession, data_dir: str, name: str):
     dictionary = catalog.load_dictionary(tables.catalog_responses(spark, data_dir))
-    records = stored_topic_stream(spark, data_dir)
+    records = tables.stream_table(spark, data_dir, "topic_records")
     root = fresh_dir(spark, name)
     return dictionary, records, root, os.path.join(root, "_checkpoint")
 
@@ -90,10 +102,36 @@ def windowed_emote_counts_per_batch(spark: SparkSession, data_dir: str) -> DataF
 
 def chat_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic read as a stream and copied once per position."""
-    records = stored_topic_stream(spark, data_dir)
+    records = tables.stream_table(spark, data_dir, "topic_records")
     root = fresh_dir(spark, "topic_copy")
     out = os.path.join(root, "records")
     windows.start_topic_copy(
         records, out, os.path.join(root, "_checkpoint"), available_now=True
     ).awaitTermination()
     return spark.read.parquet(out).select("topic", "partition", "offset", "timestamp", "value")
+
+
+def count_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the service that adds to the stored count tables; return both tables' sums per key."""
+    dictionary, records, root, checkpoint = _stream_inputs(spark, data_dir, "count_store")
+    store = count_store.CountStore(dictionary, root)
+    store.add_earlier_rows(CHANNEL_COUNTS_TABLE, tables.channel_emote_history(spark, data_dir))
+    store.add_earlier_rows(TOTAL_COUNTS_TABLE, tables.emote_total_history(spark, data_dir))
+    store.start(records, checkpoint, available_now=True).awaitTermination()
+    per_channel = count_store.stored_rows(spark, root, CHANNEL_COUNTS_TABLE)
+    totals = count_store.stored_rows(spark, root, TOTAL_COUNTS_TABLE).withColumn("channel", F.lit(""))
+    rows = per_channel.withColumn("table_name", F.lit(CHANNEL_COUNTS_TABLE)).unionByName(
+        totals.withColumn("table_name", F.lit(TOTAL_COUNTS_TABLE))
+    )
+    return rows.groupBy("table_name", "channel", "emote").agg(F.sum("count").alias("count"))
+
+
+def chat_forwarding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forwarding service over the stored feeds; return the lines it published.
+
+    The roster is read when the service starts; restart it after a new crawl.
+    """
+    root = fresh_dir(spark, "forwarding")
+    lines = tables.stream_table(spark, data_dir, "feed_lines")
+    forwarding.forward(followed_chat(lines, stored_stints(spark, data_dir)), root)
+    return forwarding.forwarded_lines(spark, root)

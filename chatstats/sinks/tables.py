@@ -74,7 +74,7 @@ def replace_hours(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
         .partitionBy("hour")
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*rows.columns)
+    return read_written(spark, path, rows.schema).select(*rows.columns)
 
 
 def append_new_rows(
@@ -147,8 +147,9 @@ def upsert_into_store(rows: DataFrame, fmt: str, options: dict[str, str]) -> Non
     The store replaces a row with the same primary key, so with stable ids a
     rerun or a replayed batch rewrites identical rows and adds none; no
     anti-join against the stored table is needed. The rows must be whole
-    window counts (as the batch jobs produce); per-batch deltas of one window
-    share an id and would overwrite each other.
+    window counts (as the batch jobs produce) or carry the batch in their id (as
+    those of ``streaming.count_store``); other parts of one window's count
+    would share an id and overwrite each other.
     """
     rows.write.format(fmt).options(**options).mode("append").save()
 

@@ -54,7 +54,7 @@ def new_occurrences(stream: DataFrame, dictionary: Dictionary, dedupe: bool = Tr
     return matched.dropDuplicates([*chat.POSITION, "pos"]) if dedupe else matched
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
@@ -78,11 +78,11 @@ class CountingService:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         per_channel = counts.hourly_channel_counts(batch).persist()
         try:
-            _write_batch_partition(per_channel, self.channel_path, batch_id)
+            write_batch_partition(per_channel, self.channel_path, batch_id)
             totals = per_channel.groupBy("window_start", "emote").agg(
                 F.sum("count").cast("bigint").alias("count")
             )
-            _write_batch_partition(totals, self.total_path, batch_id)
+            write_batch_partition(totals, self.total_path, batch_id)
         finally:
             per_channel.unpersist()
 

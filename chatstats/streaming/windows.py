@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatstats.operators import chat, counts
 from chatstats.operators.catalog import Dictionary
 from chatstats.sinks.tables import read_written
-from chatstats.streaming.counting_service import _write_batch_partition, new_occurrences
+from chatstats.streaming.counting_service import write_batch_partition, new_occurrences
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -45,7 +45,7 @@ def start_event_time_counts(
     path = os.path.join(root, "updates")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch, path, batch_id)
+        write_batch_partition(batch, path, batch_id)
 
     writer = (
         windowed.writeStream.outputMode("update")
@@ -117,7 +117,7 @@ def start_per_batch_counts(
         stamped = per_batch.select(
             F.current_timestamp().alias("timestamp"), "channel", "emote", "count"
         )
-        _write_batch_partition(stamped, out, batch_id)
+        write_batch_partition(stamped, out, batch_id)
 
     writer = occ.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
