@@ -116,19 +116,19 @@ def parse_rejects(records: DataFrame) -> DataFrame:
     """Records the counting job cannot use, with the reason.
 
     ``null_value`` for a missing value; for chat lines, ``no_channel`` when the
-    line has no '#' and ``no_message`` when the body has no space.
+    line has no '#' and ``no_message`` when the body has no space. All tests run
+    on the raw bytes, as in ``parsed_messages``; only rejected values are decoded.
     """
-    line = text.decode_utf8(F.col("value"))
-    body = text.envelope_body(line)
+    raw = F.col("value").cast("string")
+    rejected = records.where(F.col("value").isNull() | (text.is_chat(raw) & ~text.has_message(raw)))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~text.is_chat(line), F.lit(None))
-        .when(body.isNull(), F.lit("no_channel"))
-        .when(F.instr(body, " ") == 0, F.lit("no_message"))
+        .when(F.instr(raw, "#") == 0, F.lit("no_channel"))
+        .otherwise(F.lit("no_message"))
+    )
+    judged = rejected.select(
+        *POSITION, "timestamp", text.decode_utf8(F.col("value")).alias("line"), reason.alias("reason")
     )
-    judged = records.select(
-        *POSITION, "timestamp", line.alias("line"), reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
     return dedupe_positions(judged)
 
 
