@@ -250,6 +250,18 @@ def test_text_probabilities(documents, nothing):
     assert all(row["n_known"] == 0 and math.isfinite(row["score"]) for row in unlearned)
 
 
+def test_text_model_learns_from_the_whole_of_each_text(spark):
+    # Made-up texts: "red" and "blue" take turns, but only far behind the beginning.
+    source = random.Random(3)
+    begins = [" ".join(source.choices(["sea", "ship", "wind", "rain"], k=100)) for _ in range(400)]
+    rows = [(number, begin + " red blue" * 300) for number, begin in enumerate(begins)]
+    rows += [(1000, begins[0] + " red blue" * 40), (1001, begins[0] + " red red blue blue" * 20)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    scored = attention_lm.score_texts(documents, F.col("doc_id") < 1000, WORDS, end_id=49_407)
+    scores = {row["doc_id"]: row["score"] for row in scored.collect()}
+    assert scores[1000] > scores[1001] + 10
+
+
 def test_formatted_conversations(spark):
     # Made-up turns, some of them with the template's own control strings.
     turns = [
