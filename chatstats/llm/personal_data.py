@@ -2,7 +2,7 @@
 
 Emails, IP addresses, card numbers and phone numbers have rules of their own.
 Passwords and access keys have none: anything long with letters and digits may
-be one. Labelers that know shapes, names of secrets and surroundings each vote
+be one, and so may whatever follows a name like "password:". Labelers that know shapes, names of secrets and surroundings each vote
 for or against such a candidate, or abstain. Expectation-maximisation finds
 from their agreement how reliable each is; the probabilities that it gives to
 the candidates then train a naive Bayes classifier over features of the spans,
@@ -25,6 +25,17 @@ from pyspark.sql import functions as F
 #: Kinds in the order in which spans that begin together are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
 
+#: Names that stand before a secret.
+SECRET_NAMES = ("password", "passwd", "pwd", "passphrase", "secret", "token", "api_key", "apikey", "access_key", "credential")
+
+# What follows such a name and "=" or ":", up to white space; quotes around it
+# and marks that end a sentence or a list item are not part of it.
+NAMED_VALUE = (
+    r"""(?<=[=:][ \t]{0,3}["']?)(?<=(?i:"""
+    + "|".join(SECRET_NAMES)
+    + r""")["']?[ \t]{0,3}[=:][ \t]{0,3}["']?)(?!["'])\S*[^\s.,;"')\]}]"""
+)
+
 # Possessive repeats and the checks of the character before a match change no
 # match; they keep long runs of one kind of character from being tried again
 # from each of their characters, and from exhausting the stack.
@@ -33,11 +44,10 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+",
+    "secret": NAMED_VALUE + r"|(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+",
 }
 
-#: Names that stand before a secret, and openings of keys that services issue.
-SECRET_NAMES = ("password", "passwd", "pwd", "passphrase", "secret", "token", "api_key", "apikey", "access_key", "credential")
+#: Openings of keys that services issue.
 KEY_OPENINGS = ("AKIA", "ASIA", "ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-", "xoxp-", "AIza")
 CONTEXT_CHARS = 16
 SPAN = "array<struct<start:int,end:int,kind:int,match:string,before:string>>"

@@ -186,6 +186,17 @@ def test_personal_data(documents, nothing):
     assert personal_data.redact(nothing, untrained).count() == 0
 
 
+def test_passwords_of_any_shape_are_found_behind_their_names(spark):
+    # Made-up passwords.
+    secrets = ["hunter2", "correct-horse-battery", "P@ssw0rd!2024", "abcdef123456!xyz"]
+    forms = ["Her password: {}, he said", "pwd={}", 'a "Secret": "{}"}} b', "old token = {}."]
+    rows = [(n, form.format(secret), secret) for n, (form, secret) in enumerate((f, s) for f in forms for s in secrets)]
+    rows += [(100 + n, f"part {n}-2024-0000-{n} of the old list", "") for n in range(20)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, secret string")
+    clean = personal_data.redact(texts, personal_data.train_secrets(texts)).where("doc_id < 100").collect()
+    assert {r["doc_id"]: r["text"] for r in clean} == {n: t.replace(s, "[secret]") for n, t, s in rows if n < 100}
+
+
 def test_quality_scores(spark, documents, nothing):
     source = random.Random(8)
     good = ["the harbour was quiet and the old ship lay still.", "rain came in from the sea at night."]
