@@ -28,12 +28,13 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 #: Names that stand before a secret.
 SECRET_NAMES = ("password", "passwd", "pwd", "passphrase", "secret", "token", "api_key", "apikey", "access_key", "credential")
 
-# What follows such a name and "=" or ":", up to white space; quotes around it
-# and marks that end a sentence or a list item are not part of it.
+# What follows such a name and "=" or ":", up to its closing quote or white
+# space; marks that end a sentence or a list item are not part of it.
 NAMED_VALUE = (
     r"""(?<=[=:][ \t]{0,3}["']?)(?<=(?i:"""
     + "|".join(SECRET_NAMES)
-    + r""")["']?[ \t]{0,3}[=:][ \t]{0,3}["']?)(?!["'])\S*[^\s.,;"')\]}]"""
+    + r""")["']?[ \t]{0,3}[=:][ \t]{0,3}["']?)(?!["'])"""
+    r"""(?:(?<=")[^\s"]++(?=")|(?<=')[^\s']++(?=')|\S*[^\s.,;"')\]}])"""
 )
 
 # Possessive repeats and the checks of the character before a match change no

@@ -189,7 +189,7 @@ def test_personal_data(documents, nothing):
 def test_passwords_of_any_shape_are_found_behind_their_names(spark):
     # Made-up passwords.
     secrets = ["hunter2", "correct-horse-battery", "P@ssw0rd!2024", "abcdef123456!xyz"]
-    forms = ["Her password: {}, he said", "pwd={}", 'a "Secret": "{}"}} b', "old token = {}."]
+    forms = ["Her password: {}, he said", "pwd={}", 'a "Secret": "{}"}} b', "old token = {}.", 'token = "{}"### that']
     rows = [(n, form.format(secret), secret) for n, (form, secret) in enumerate((f, s) for f in forms for s in secrets)]
     rows += [(100 + n, f"part {n}-2024-0000-{n} of the old list", "") for n in range(20)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, secret string")
