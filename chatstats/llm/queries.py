@@ -17,6 +17,7 @@ from chatstats.llm import (
     simhash,
     token_counts,
     token_files,
+    warc,
 )
 from chatstats.session import fresh_dir, materialize
 from chatstats.sources.tables import table_path
@@ -132,3 +133,19 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as WARC archives and reads their captures back: size and
+    digest of each page's content, and for content that other pages have too,
+    the page that keeps it."""
+    folder = f"{fresh_dir(spark, 'archives')}/warc"
+    warc.write_archives(read(spark, data_dir, "pages"), folder)
+    found = warc.captures(warc.read_archives(spark, folder).drop("payload"))
+    return found.select(
+        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        warc.named_page(F.col("response.refers_to")).alias("refers_to"),
+    )
