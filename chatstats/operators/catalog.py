@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatstats.functions.json_schemas import EMOTICON_SETS_BODY, EMOTICONS_BODY
+from chatstats.functions.json_schemas import EMOTICON_SETS_BODY, EMOTICONS_BODY, elements
 from chatstats.session import materialize
 
 GLOBAL_SET = "0"
@@ -45,16 +45,26 @@ def _sets_body(responses: DataFrame) -> DataFrame:
 
 
 def usable_set_responses(responses: DataFrame) -> DataFrame:
-    """Usable by-set responses: ``response_id, fetched_ts, sets`` (a map)."""
+    """Usable by-set responses: ``response_id, fetched_ts, sets`` (a map).
+
+    Sets that are not lists are null, and so are the codes of entries that are not objects.
+    """
+    sets = F.transform_values(
+        "j.emoticon_sets", lambda _, entries: elements(F.from_json(entries, "array<string>"), "code string")
+    )
     return (
         _sets_body(responses.where(F.col("endpoint") == "emoticon_sets"))
         .where((F.col("http_status") == 200) & F.col("j.emoticon_sets").isNotNull())
-        .select("response_id", "fetched_ts", F.col("j.emoticon_sets").alias("sets"))
+        .select("response_id", "fetched_ts", sets.alias("sets"))
     )
 
 
 def usable_flat_responses(responses: DataFrame) -> DataFrame:
     """Usable flat-list responses: ``response_id, fetched_ts, emoticons``."""
+    entries = F.transform(
+        elements(F.col("j.emoticons"), "code string, emoticon_set string"),
+        lambda e: F.struct(e["code"].alias("code"), e["emoticon_set"].try_cast("long").alias("emoticon_set")),
+    )
     return (
         responses.where(F.col("endpoint") == "emoticons")
         .select(
@@ -64,7 +74,7 @@ def usable_flat_responses(responses: DataFrame) -> DataFrame:
             F.from_json("body", EMOTICONS_BODY).alias("j"),
         )
         .where((F.col("http_status") == 200) & F.col("j.emoticons").isNotNull())
-        .select("response_id", "fetched_ts", F.col("j.emoticons").alias("emoticons"))
+        .select("response_id", "fetched_ts", entries.alias("emoticons"))
     )
 
 

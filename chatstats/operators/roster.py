@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatstats.functions import text
-from chatstats.functions.json_schemas import DIRECTORY_BODY
+from chatstats.functions.json_schemas import DIRECTORY_BODY, DIRECTORY_BODY_TEXTS, elements
 from chatstats.operators import sequence
 from chatstats.operators.counts import top_k
 
@@ -45,11 +45,13 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     if set(PARSED_COLUMNS) <= set(pages.columns):
         return pages
     j = F.from_json("body", DIRECTORY_BODY)
+    # Only where an element has a wrong type does the first parse find no list.
+    one_by_one = elements(F.from_json("body", DIRECTORY_BODY_TEXTS)["data"], "user_name string, viewer_count long")
     return pages.select(
         "snapshot_ts",
         "page_no",
         "http_status",
-        j.getField("data").alias("data"),
+        F.coalesce(j.getField("data"), one_by_one).alias("data"),
         j.getField("pagination").getField("cursor").alias("cursor"),
     ).withColumn("ok", (F.col("http_status") == 200) & F.col("data").isNotNull())
 

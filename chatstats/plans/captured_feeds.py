@@ -61,11 +61,12 @@ def feed_recount(spark: SparkSession, data_dir: str, root: str | None = None) ->
     )
     per_channel = materialize(counts.hourly_channel_counts(new_occurrences(records, dictionary, dedupe=False)))
     totals = per_channel.groupBy("window_start", "emote").agg(F.sum("count").alias("count"))
+    span = sink_tables.time_span(tables.feed_lines(spark, data_dir), "received_ts")
     sink_tables.replace_hours(
-        spark, counts.stamp_total_rows(totals), os.path.join(root, sink_tables.TOTAL_COUNTS_TABLE)
+        spark, counts.stamp_total_rows(totals), os.path.join(root, sink_tables.TOTAL_COUNTS_TABLE), span
     )
     stored = sink_tables.replace_hours(
-        spark, counts.stamp_channel_rows(per_channel), os.path.join(root, sink_tables.CHANNEL_COUNTS_TABLE)
+        spark, counts.stamp_channel_rows(per_channel), os.path.join(root, sink_tables.CHANNEL_COUNTS_TABLE), span
     )
     return stored.select(F.col("timestamp").alias("window_start"), "channel", "emote", "count")
 

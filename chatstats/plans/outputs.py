@@ -41,13 +41,15 @@ def hourly_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_counts_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the recounted hours to the per-channel table, in place of earlier counts."""
     path = os.path.join(fresh_dir(spark, "tables"), sink_tables.CHANNEL_COUNTS_TABLE)
-    return sink_tables.replace_hours(spark, hourly_channel_rows(spark, data_dir), path)
+    span = sink_tables.time_span(tables.topic_records(spark, data_dir), "timestamp")
+    return sink_tables.replace_hours(spark, hourly_channel_rows(spark, data_dir), path, span)
 
 
 def total_counts_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the recounted hours to the overall table, in place of earlier counts."""
     path = os.path.join(fresh_dir(spark, "tables"), sink_tables.TOTAL_COUNTS_TABLE)
-    return sink_tables.replace_hours(spark, hourly_total_rows(spark, data_dir), path)
+    span = sink_tables.time_span(tables.topic_records(spark, data_dir), "timestamp")
+    return sink_tables.replace_hours(spark, hourly_total_rows(spark, data_dir), path, span)
 
 
 def upsert_counts(spark: SparkSession, stored: DataFrame, new_rows: DataFrame, path: str) -> DataFrame:

@@ -23,6 +23,7 @@ from chatstats.session import materialize
 
 CHANNEL_COUNTS_TABLE = "channel_emote_occurrences"
 TOTAL_COUNTS_TABLE = "emote_occurrences"
+HOUR_MICROS = 3_600_000_000
 
 
 def write_parquet(
@@ -59,22 +60,34 @@ def read_written(spark: SparkSession, path: str, schema: str | StructType) -> Da
         raise
 
 
-def replace_hours(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def time_span(df: DataFrame, column: str) -> tuple[int, int] | None:
+    """The earliest and latest value of a timestamp column in microseconds; None without any."""
+    first, last = df.agg(times.as_micros(F.min(column)), times.as_micros(F.max(column))).first()
+    return None if first is None else (first, last)
+
+
+def replace_hours(spark: SparkSession, rows: DataFrame, path: str, span: tuple[int, int] | None) -> DataFrame:
     """Write whole hours of count rows, in place of what the table has of these hours.
 
-    A job that recounts an hour writes all of its rows, so counts that have
-    grown since, or rows that are gone, do not linger. Returns the table.
+    ``span`` is the recounted time (see ``time_span``), whose every hour is
+    replaced: counts that have grown since, and hours in which nothing counts
+    any more, do not linger. Returns the table.
     """
-    hour = F.floor(F.unix_micros("timestamp") / 3_600_000_000).alias("hour")
+    hours = [micros // HOUR_MICROS for micros in span] if span else [0, -1]
+    # A row without values stands for every hour, so that hours without counts are replaced too.
+    marks = spark.range(hours[0], hours[1] + 1).select(
+        *[F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema], F.col("id").alias("hour")
+    )
     (
-        rows.select("*", hour)
+        rows.select("*", F.floor(F.unix_micros("timestamp") / HOUR_MICROS).alias("hour"))
+        .unionByName(marks)
         .repartition("hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("hour")
         .parquet(path)
     )
-    return read_written(spark, path, rows.schema).select(*rows.columns)
+    return read_written(spark, path, rows.schema).select(*rows.columns).where("id IS NOT NULL")
 
 
 def append_new_rows(

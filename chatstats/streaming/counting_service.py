@@ -132,13 +132,15 @@ def total_counts(spark: SparkSession, root: str) -> DataFrame:
 def compact(spark: SparkSession, root: str) -> None:
     """Store the sums of all batches so far; readers then need no earlier deltas.
 
-    Run it while no batch is being written. Deltas up to the stored batch and
-    older compacted tables can be deleted afterwards.
+    Run it while no batch is being written; without a new batch it does
+    nothing. Deltas up to the stored batch and older compacted tables can be
+    deleted afterwards.
     """
     for table, keys in ((CHANNEL_DELTAS, CHANNEL_KEYS), (TOTAL_DELTAS, TOTAL_KEYS)):
         deltas = read_written(spark, os.path.join(root, table), "batch_id long")
-        last = deltas.agg(F.max("batch_id")).first()[0]
-        if last is not None:
+        compacted = read_written(spark, os.path.join(root, f"{table}_compacted"), "through long")
+        last, through = deltas.agg(F.max("batch_id")).first()[0], compacted.agg(F.max("through")).first()[0]
+        if last is not None and (through is None or last > through):
             (
                 _summed(spark, root, table, keys)
                 .withColumn("through", F.lit(last))

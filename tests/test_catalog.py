@@ -90,3 +90,19 @@ def test_versioned_counts_same_with_and_without_broadcast(spark, sf0001, monkeyp
     monkeypatch.setattr(catalog_ops, "BROADCAST_MAX_CODES", 0)
     assert rows() == broadcast
     assert broadcast
+
+
+def test_entries_of_a_wrong_type_cost_only_themselves(spark):
+    bodies = [
+        '{"emoticon_sets": {"0": [{"code": "Kappa"}, 5, null, "LUL", [1], {"code": "Wave", "id": "x"}], "7": 3, "8": [{"code": "Far"}]}}'
+    ]
+    responses = catalog_frame(spark, bodies)
+    assert sorted(r.code for r in catalog.emote_catalog_global(responses).collect()) == ["Kappa", "Wave"]
+    assert catalog.emote_catalog_by_sets(responses).count() == 3
+    assert catalog.load_dictionary(responses).size == 2
+    assert catalog.catalog_rejects(responses).count() == 0
+    flat = catalog_frame(
+        spark, ['{"emoticons": [7, {"code": "Kappa", "emoticon_set": "none"}, {"code": "LUL", "emoticon_set": 4}]}'], endpoint="emoticons"
+    )
+    assert sorted(map(tuple, catalog.emote_catalog_all(flat).select("code", "emoticon_set").collect())) == [("Kappa", None), ("LUL", 4)]
+    assert catalog.catalog_rejects(flat).count() == 0

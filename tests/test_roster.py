@@ -68,6 +68,14 @@ def test_failed_snapshot_is_reported(spark):
     assert [(r.snapshot_ts, r.pages, r.failed) for r in rows] == [(T[2], 2, 1)]
 
 
+def test_entries_of_a_wrong_type_keep_the_page(spark):
+    body = '{"data": [{"user_name": "One", "viewer_count": 3}, 7, null, {"user_name": "Two", "viewer_count": "x"}]}'
+    pages = spark.createDataFrame([(T[0], 0, 200, body)], DIRECTORY_PAGES)
+    found = roster.directory_entries(pages).select("pos", "user_name", "viewer_count").collect()
+    assert sorted(map(tuple, found)) == [(0, "One", 3), (3, "Two", None)]
+    assert roster.failed_snapshots(pages).count() == 0
+
+
 def test_gate_admits_only_while_on_roster(spark):
     pages = _golden_pages(spark)
     statuses = roster.roster_statuses(roster.top_channels(pages, 3), roster.kept_snapshots(pages))

@@ -11,7 +11,7 @@ from chatstats.plans import captured_feeds, roster_jobs
 from chatstats.sinks.tables import CHANNEL_COUNTS_TABLE, TOTAL_COUNTS_TABLE
 from chatstats.sources import tables
 from chatstats.sources.topic import read_topic_stream
-from chatstats.streaming import count_store, forwarding
+from chatstats.streaming import count_store, counting_service, forwarding
 from tests.helpers import catalog_frame, topic_frame
 
 CATALOG = '{"emoticon_sets": {"0": [{"code": "Kappa"}, {"code": "LUL"}]}}'
@@ -46,6 +46,22 @@ def test_count_store_adds_a_row_per_batch_and_none_on_replay(spark, tmp_path):
     assert counts_of(TOTAL_COUNTS_TABLE) == [("Kappa", 1), ("Kappa", 2), ("LUL", 1)]
 
 
+def test_compacting_any_number_of_times_keeps_counts(spark, tmp_path):
+    root = str(tmp_path / "service")
+    service = counting_service.CountingService(catalog.load_dictionary(catalog_frame(spark, [CATALOG])), root)
+    batch = spark.sql("SELECT TIMESTAMP '2026-11-02 10:05:00' AS ts, 'room' AS channel, 'Kappa' AS emote FROM range(5)")
+
+    def stored() -> list[tuple]:
+        tables_read = counting_service.channel_counts(spark, root), counting_service.total_counts(spark, root)
+        return [tuple(row) for table in tables_read for row in table.select("emote", "count").collect()]
+
+    for batch_id in range(2):
+        service.process_batch(batch, batch_id)
+        for _ in range(3):
+            counting_service.compact(spark, root)
+            assert stored() == [("Kappa", 5 * batch_id + 5)] * 2
+
+
 def test_forwarding_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
     incoming, root = str(tmp_path / "in"), str(tmp_path / "out")
     stints = roster_jobs.stored_stints(spark, sf0001)
@@ -69,7 +85,7 @@ def test_recounting_feeds_again_changes_nothing(spark, sf0001, tmp_path):
     for _ in range(2):
         captured_feeds.feed_recount(spark, sf0001, str(tmp_path))
         runs.append([
-            sorted(map(tuple, spark.read.parquet(str(tmp_path / name)).collect()))
+            sorted(map(tuple, spark.read.parquet(str(tmp_path / name)).collect()), key=repr)
             for name in (CHANNEL_COUNTS_TABLE, TOTAL_COUNTS_TABLE)
         ])
     assert runs[0] == runs[1] and all(runs[0])

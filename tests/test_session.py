@@ -12,7 +12,7 @@ def test_work_folders_sit_under_the_checkpoint_setting(spark):
     assert work_dir(spark).removeprefix("file:").startswith(configured)
     one, two = fresh_dir(spark, "job"), fresh_dir(spark, "job")
     assert one != two
-    assert one.removeprefix("file:").startswith(configured) and os.path.isdir(one.removeprefix("file:"))
+    assert one.removeprefix("file:").startswith(configured) and not os.path.exists(one.removeprefix("file:"))
 
 
 def test_materialize_cuts_lineage_into_the_checkpoint_folder(spark):

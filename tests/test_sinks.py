@@ -71,9 +71,14 @@ def test_recounted_hours_replace_earlier_counts(spark, sf0001, tmp_path):
     rows = outputs.hourly_channel_rows(spark, sf0001)
     path = str(tmp_path / "counts")
     early = rows.withColumn("count", F.lit(0).cast("long"))
-    sink_tables.replace_hours(spark, early, path)
-    table = sink_tables.replace_hours(spark, rows, path)
-    assert table.exceptAll(rows).count() == 0 and rows.exceptAll(table).count() == 0
+    span = sink_tables.time_span(tables.topic_records(spark, sf0001), "timestamp")
+    sink_tables.replace_hours(spark, early, path, span)
+    last = rows.agg(F.max("timestamp")).first()[0]
+    fewer = rows.where(F.col("timestamp") != last)  # an hour that has no counts any more
+    for want in (rows, fewer):
+        table = sink_tables.replace_hours(spark, want, path, span)
+        assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0
+    assert sink_tables.replace_hours(spark, rows.where("false"), path, None).count() == fewer.count()
 
 
 def test_ids_and_hours_do_not_depend_on_the_session_time_zone(spark, sf0001):
