@@ -282,33 +282,54 @@ def _keyed_stints(messages: DataFrame, intervals: DataFrame, channel_col: str, t
     return probe, side, cond
 
 
-def quiet_spans(lines: DataFrame, stints: DataFrame, gap_minutes: int) -> DataFrame:
-    """Spans of more than ``gap_minutes`` of a stint in which the channel's feed had no line.
+def with_stint(messages: DataFrame, intervals: DataFrame, channel_col: str, ts_col: str, out: str) -> DataFrame:
+    """Rows of ``messages`` admitted by an interval, with its ``valid_from`` as ``out`` (see ``admit``)."""
+    keyed = _keyed_stints(messages, intervals, channel_col, ts_col)
+    if keyed is None:
+        return messages.where(F.lit(False)).withColumn(out, F.lit(None).cast("timestamp"))
+    probe, side, cond = keyed
+    return probe.join(side, cond).select(*messages.columns, F.col("valid_from").alias(out))
+
+
+def heard_spells(lines: DataFrame, stints: DataFrame, gap_minutes: int) -> DataFrame:
+    """When each stint's feed was heard: ``channel, valid_from, first, last``, with both ends of the stint.
 
     ``lines`` has ``feed, received_ts``; ``stints`` has ``channel, valid_from,
-    valid_to``, none of them open. Returns ``channel, gap_start, gap_end``.
-    Lines less than a gap apart cannot enclose one, so each stint's lines are
-    first reduced to the earliest and latest of every ``gap_minutes``; only
-    these few are put in order.
+    valid_to``, none of them open. Lines less than ``gap_minutes`` apart cannot
+    enclose a longer silence, so each stint's lines are reduced to the earliest
+    and latest of every such time.
     """
     ends = stints.select("channel", "valid_from", F.explode(F.array("valid_from", "valid_to")).alias("first"))
     heard = ends.withColumn("last", F.col("first"))
     keyed = _keyed_stints(lines, stints, "feed", "received_ts")
-    if keyed is not None:
-        probe, side, cond = keyed
-        spells = (
-            probe.join(side, cond)
-            .groupBy("_ch", "valid_from", sequence.minute_bucket("received_ts", gap_minutes))
-            .agg(F.min("received_ts").alias("first"), F.max("received_ts").alias("last"))
-        )
-        heard = heard.union(spells.select("_ch", "valid_from", "first", "last"))
+    if keyed is None:
+        return heard
+    probe, side, cond = keyed
+    spells = (
+        probe.join(side, cond)
+        .groupBy("_ch", "valid_from", sequence.minute_bucket("received_ts", gap_minutes))
+        .agg(F.min("received_ts").alias("first"), F.max("received_ts").alias("last"))
+    )
+    return heard.union(spells.select("_ch", "valid_from", "first", "last"))
+
+
+def silences(spells: DataFrame, gap_minutes: int) -> DataFrame:
+    """Spans of more than ``gap_minutes`` between successive spells: ``channel, valid_from, gap_start, gap_end``."""
     in_order = Window.partitionBy("channel", "valid_from").orderBy("first", "last")
-    spans = heard.select(
-        "channel", F.col("last").alias("gap_start"), F.lead("first").over(in_order).alias("gap_end")
+    spans = spells.select(
+        "channel", "valid_from", F.col("last").alias("gap_start"), F.lead("first").over(in_order).alias("gap_end")
     )
     return spans.where(F.unix_micros("gap_end") - F.unix_micros("gap_start") > gap_minutes * 60_000_000)
 
 
+def quiet_spans(lines: DataFrame, stints: DataFrame, gap_minutes: int) -> DataFrame:
+    """Spans of more than ``gap_minutes`` of a stint in which the channel's feed had no line.
+
+    Returns ``channel, gap_start, gap_end``; see ``heard_spells`` for the input.
+    """
+    return silences(heard_spells(lines, stints, gap_minutes), gap_minutes).drop("valid_from")
+
+
 def mark_admitted(
     messages: DataFrame,
     intervals: DataFrame,

@@ -197,6 +197,24 @@ def session_totals(
     )
 
 
+def merge_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ranges of whole numbers that overlap or touch, per key, and add up their ``rows``.
+
+    Ranges go from ``first_offset`` to ``last_offset``, both included. All
+    ranges of a key are put in order by one task, so merge dense ones in parts first.
+    """
+    before = Window.partitionBy(*keys).orderBy("first_offset", "last_offset").rowsBetween(Window.unboundedPreceding, -1)
+    up_to_here = Window.partitionBy(*keys).orderBy("first_offset", "last_offset").rowsBetween(Window.unboundedPreceding, 0)
+    breaks = F.coalesce(F.col("first_offset") > F.max("last_offset").over(before) + 1, F.lit(True))
+    numbered = ranges.withColumn("_break", breaks.cast("int")).withColumn("_range", F.sum("_break").over(up_to_here))
+    merged = numbered.groupBy(*keys, "_range").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.sum("rows").alias("rows"),
+    )
+    return merged.drop("_range")
+
+
 def minute_bucket(ts: str | Column, minutes: int) -> Column:
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(col) / F.lit(minutes * 60_000_000))

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from chatstats.operators import catalog
 from chatstats.plans.counting import CHAT_WORDS_CTES
-from chatstats.plans.roster_jobs import followed_chat, stored_stints
+from chatstats.plans.captured_feeds import FEED_OUTAGES_SQL, OUTAGE_MINUTES
+from chatstats.plans.roster_jobs import ROSTER_CTES, followed_chat, stored_stints
 from chatstats.session import fresh_dir
 from chatstats.sinks.tables import CHANNEL_COUNTS_TABLE, TOTAL_COUNTS_TABLE, read_written
 from chatstats.sources import tables
 from chatstats.streaming import count_store, counting_service, forwarding, windows
+from chatstats.streaming.offset_ranges import OffsetAudit
+from chatstats.streaming.roster_follower import LiveForwarding, SilenceAlerts
 
 WINDOW = "15 minutes"
 WATERMARK_WINDOW = "1 hour"
@@ -41,6 +44,41 @@ SELECT 'emote_occurrences', '', emote, sum(n)::BIGINT
 FROM (SELECT emote, "count" AS n FROM emote_total_history UNION ALL SELECT emote, 1 FROM occ) GROUP BY ALL
 """
 
+# Islands of successive offsets per topic partition.
+OFFSET_RANGES_SQL = """
+WITH offsets AS (
+  SELECT topic, "partition", "offset", count(*) AS n FROM topic_records GROUP BY ALL),
+numbered AS (
+  SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS island FROM offsets)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       (sum(n) - count(*))::BIGINT AS repeats
+FROM numbered GROUP BY topic, "partition", island
+"""
+
+# Chat lines by the newest complete crawl before them.
+LIVE_FORWARDED_SQL = ROSTER_CTES + """,
+chat AS (
+  SELECT *, (SELECT max(k.snapshot_ts) FROM kept k WHERE k.snapshot_ts <= f.received_ts) AS in_force
+  FROM feed_lines f
+  WHERE NOT regexp_full_match(line, 'PING :irc.chat.example', 's') AND contains(line, 'PRIVMSG'))
+SELECT line_id, feed, timezone('UTC', received_ts) AS received_ts, line, timezone('UTC', in_force) AS roster_ts
+FROM chat JOIN rosters r ON r.snapshot_ts = in_force AND r.channel = feed
+"""
+
+SILENCE_ALERTS_SQL = "WITH outages AS (" + FEED_OUTAGES_SQL + """),
+last_kept AS (
+  SELECT timezone('UTC', max(snapshot_ts)) AS ts FROM (
+    SELECT snapshot_ts FROM directory_pages GROUP BY snapshot_ts
+    HAVING bool_and(http_status = 200 AND json_valid(body) AND coalesce(json_type(body, '$.data') = 'ARRAY', false)))),
+last_roster AS (
+  SELECT channel FROM (""" + ROSTER_CTES + """
+    SELECT channel FROM rosters WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM kept)))
+SELECT channel, gap_start, 'silent' AS event, gap_start + INTERVAL 10 MINUTE AS event_ts FROM outages
+UNION ALL
+SELECT channel, gap_start, 'over', gap_end FROM outages, last_kept
+WHERE NOT (gap_end = ts AND channel IN (SELECT channel FROM last_roster))
+"""
+
 
 def _stream_inputs(spark: SparkSession, data_dir: str, name: str):
     dictionary = catalog.load_dictionary(tables.catalog_responses(spark, data_dir))
@@ -135,3 +173,32 @@ def chat_forwarding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.stream_table(spark, data_dir, "feed_lines")
     forwarding.forward(followed_chat(lines, stored_stints(spark, data_dir)), root)
     return forwarding.forwarded_lines(spark, root)
+
+
+def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the stored topic as a stream: the unbroken ranges of offsets read, and repeated reads in each."""
+    root = fresh_dir(spark, "offset_ranges")
+    audit = OffsetAudit(spark, root)
+    records = tables.stream_table(spark, data_dir, "topic_records")
+    audit.start(records, os.path.join(root, "_checkpoint"), available_now=True).awaitTermination()
+    return audit.ranges()
+
+
+def _follow(spark: SparkSession, data_dir: str, service: LiveForwarding | SilenceAlerts) -> None:
+    lines, pages = (tables.stream_table(spark, data_dir, name) for name in ("feed_lines", "directory_pages"))
+    service.start(lines, pages, os.path.join(service.root, "_checkpoint"), available_now=True).awaitTermination()
+    service.finish()
+
+
+def live_roster_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forwarding service that follows new crawls; return the lines it published, with their rosters' times."""
+    service = LiveForwarding(spark, fresh_dir(spark, "live_forwarding"))
+    _follow(spark, data_dir, service)
+    return service.forwarded()
+
+
+def silent_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the feeds of followed channels; return the log of alerts when one falls silent and when it is back."""
+    service = SilenceAlerts(spark, fresh_dir(spark, "silence_alerts"), gap_minutes=OUTAGE_MINUTES)
+    _follow(spark, data_dir, service)
+    return service.alerts()

@@ -42,12 +42,13 @@ def publish_lines(
     fmt: str = "parquet",
     topic: str | None = None,
     options: dict[str, str] | None = None,
+    mode: str = "append",
 ) -> None:
-    """Write each line once as a record (batch)."""
+    """Write each line once as a record (batch); ``mode`` is for files, which a rerun may replace."""
     if fmt == "kafka":
         as_records(lines).write.format("kafka").options(**kafka_sink_options(topic, extra=options)).save()
     else:
-        as_records(lines).write.format(fmt).options(**(options or {})).mode("append").save(path)
+        as_records(lines).write.format(fmt).options(**(options or {})).mode(mode).save(path)
 
 
 def publish_stream(
