@@ -112,6 +112,14 @@ def message_words(message: Column) -> Column:
     return F.array_remove(F.split(message, " "), "")
 
 
+def sender(line: Column) -> Column:
+    """Who wrote a line: of its first word that begins with ':', the text up to the first '!'; else null."""
+    rest = F.when(line.startswith(":"), line).when(F.instr(line, " :") > 0, F.substr(line, F.instr(line, " :") + 1))
+    word = F.substring_index(rest, " ", 1)
+    bang = F.instr(word, "!")
+    return F.when(bang > 2, F.substr(word, F.lit(2), bang - 2))
+
+
 def normalize_channel(display_name: Column) -> Column:
     """Directory display name to channel login: lower case, U+0020 removed."""
     return F.replace(F.lower(display_name), F.lit(" "), F.lit(""))

@@ -65,7 +65,7 @@ def strip_envelope(records: DataFrame) -> DataFrame:
     return dedupe_positions(body)
 
 
-def parsed_messages(records: DataFrame) -> DataFrame:
+def parsed_messages(records: DataFrame, with_sender: bool = False) -> DataFrame:
     """Usable chat records split into channel and message; narrow, not deduplicated.
 
     Both tests run on the raw bytes before decoding, so unusable records cost
@@ -75,6 +75,7 @@ def parsed_messages(records: DataFrame) -> DataFrame:
     (``text.channel_and_message``), without regular expressions. Testing the raw bytes is exact because repairing invalid
     UTF-8 never adds or removes ASCII characters. Records without a '#', or
     without a space after it, are left out here (see ``parse_rejects``).
+    ``with_sender`` adds who wrote the message as ``sender``.
     """
     raw = F.col("value").cast("string")
     chat = records.where(
@@ -84,9 +85,11 @@ def parsed_messages(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("ts"),
         text.decode_utf8(F.col("value")).alias("line"),
     )
-    tails = chat.select(*POSITION, "ts", text.hash_tail(F.col("line")).alias("_tail"))
+    extra = [text.sender(F.col("line")).alias("sender")] if with_sender else []
+    tails = chat.select(*POSITION, "ts", text.hash_tail(F.col("line")).alias("_tail"), *extra)
     channel, message = text.channel_and_message(F.col("_tail"))
-    return tails.select(*POSITION, "ts", channel.alias("channel"), message.alias("message"))
+    kept = ["sender"] if with_sender else []
+    return tails.select(*POSITION, "ts", channel.alias("channel"), message.alias("message"), *kept)
 
 
 def parse_chat(records: DataFrame) -> DataFrame:

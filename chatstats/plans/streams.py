@@ -24,6 +24,7 @@ from chatstats.sources import tables
 from chatstats.streaming import count_store, counting_service, forwarding, windows
 from chatstats.streaming.offset_ranges import OffsetAudit
 from chatstats.streaming.roster_follower import LiveForwarding, SilenceAlerts
+from chatstats.streaming.trends import TrendingEmotes
 
 WINDOW = "15 minutes"
 WATERMARK_WINDOW = "1 hour"
@@ -79,6 +80,16 @@ SELECT channel, gap_start, 'over', gap_end FROM outages, last_kept
 WHERE NOT (gap_end = ts AND channel IN (SELECT channel FROM last_roster))
 """
 
+# Each occurrence weighs half as much for every day, and every week, before the newest record.
+EMOTE_TRENDS_SQL = CHAT_WORDS_CTES + """,
+aged AS (
+  SELECT emote, epoch_us((SELECT max(ts) FROM records)) - epoch_us(ts) AS age FROM occ),
+weights AS (
+  SELECT emote, sum(pow(0.5, age / 86400e6)) AS recent, sum(pow(0.5, age / (7 * 86400e6))) AS usual
+  FROM aged GROUP BY emote)
+SELECT emote, recent, usual, 7 * recent / usual AS trend FROM weights WHERE recent >= 0.001
+"""
+
 
 def _stream_inputs(spark: SparkSession, data_dir: str, name: str):
     dictionary = catalog.load_dictionary(tables.catalog_responses(spark, data_dir))
@@ -202,3 +213,11 @@ def silent_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     service = SilenceAlerts(spark, fresh_dir(spark, "silence_alerts"), gap_minutes=OUTAGE_MINUTES)
     _follow(spark, data_dir, service)
     return service.alerts()
+
+
+def trending_emotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the trend service over the stored topic; return each emote's recent use against its usual use."""
+    dictionary, records, root, checkpoint = _stream_inputs(spark, data_dir, "trends")
+    service = TrendingEmotes(spark, dictionary, root)
+    service.start(records, checkpoint, available_now=True).awaitTermination()
+    return service.trends()

@@ -33,6 +33,17 @@ def offset_ranges(records: DataFrame) -> DataFrame:
     return merge_ranges(merge_ranges(single, [*PARTITION, "bucket"]).drop("bucket"), PARTITION)
 
 
+def unread(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows whose topic position lies in none of the ranges.
+
+    There are few ranges unless many records are missing, so a row is compared
+    with those of its partition.
+    """
+    seen = ranges.select(*[F.col(name).alias(f"_{name}") for name in PARTITION], "first_offset", "last_offset")
+    same = (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+    return rows.join(seen, same & F.col("offset").between(F.col("first_offset"), F.col("last_offset")), "left_anti")
+
+
 class OffsetAudit:
     """Keeps the ranges of all offsets that a stream of topic records has delivered."""
 

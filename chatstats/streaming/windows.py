@@ -3,9 +3,8 @@
 Three ways to cut time, for three needs:
 
 * ``start_event_time_counts`` - tumbling windows by record time, late records
-  included: a stateful aggregation without watermark in update mode. Each
-  trigger writes the rows it changed, with their full counts, to a partition
-  named by the batch id; the table keeps the newest row per key.
+  included. Each batch writes what it adds to the windows to a partition named
+  by the batch id, and readers sum these; only positions seen are remembered.
 * ``start_watermarked_counts`` - the same windows emitted once, in append
   mode, after the watermark passes their end; records later than the allowed
   delay are dropped. Bounded state, final rows only.
@@ -40,39 +39,24 @@ def start_event_time_counts(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    occ = new_occurrences(records, dictionary)
-    windowed = counts.windowed_counts(occ, interval)
-    path = os.path.join(root, "updates")
+    path = os.path.join(root, "additions")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, path, batch_id)
+        write_batch_partition(counts.windowed_counts(batch, interval), path, batch_id)
 
-    writer = (
-        windowed.writeStream.outputMode("update")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    occ = new_occurrences(records, dictionary)
+    writer = occ.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, "10 seconds").start()
 
 
 def event_time_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Newest full count per window, channel and emote.
-
-    The newest update is picked with ``max_by`` on the batch id: a hash
-    aggregate that combines map-side, with no sort.
-    """
-    updates = read_written(
+    """The count per window, channel and emote so far."""
+    additions = read_written(
         spark,
-        os.path.join(root, "updates"),
+        os.path.join(root, "additions"),
         "window_start timestamp, window_end timestamp, channel string, emote string, count long, batch_id long",
     )
-    newest = updates.groupBy("window_start", "channel", "emote").agg(
-        F.max_by(F.struct("window_end", "count"), "batch_id").alias("_n")
-    )
-    return newest.select(
-        "window_start", F.col("_n.window_end").alias("window_end"), "channel", "emote",
-        F.col("_n.count").alias("count"),
-    )
+    return additions.groupBy("window_start", "window_end", "channel", "emote").agg(F.sum("count").alias("count"))
 
 
 def start_watermarked_counts(
