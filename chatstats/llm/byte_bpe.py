@@ -2,11 +2,12 @@
 
 A sequence of tokens is the BPE encoding of its bytes exactly if each pair of
 neighbours is: no merge may cross the border between them. So a piece can be
-encoded from left to right. The machine's state holds every way in which the
-bytes read so far can still turn out to be split: the tokens not yet certain,
-and the begun part of the next one. Once all ways agree on a token, it is
-emitted; the wait is bounded by the longest token. States and steps are built
-when a piece first needs them and then only looked up.
+encoded from left to right. The machine's state holds every place where a token
+that is still being read may have begun, as that token's bytes so far and the
+token before it. Each state names the last token of what has been read, which
+leads back to the tokens before. These are certain up to where the ways from
+all open places meet. States and steps are built when a piece first needs them
+and then only looked up.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ WORD_START = re.compile(r" (?=\S)")
 
 NEVER = 1 << 62
 BEGIN = -1
+NO_TOKEN = -1
+LOOKAHEAD = 1 << 16  # bytes of a long piece after which its certain tokens are emitted
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,87 +49,119 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class State(dict):
-    """Steps by byte: the next state and the tokens that became certain."""
+    """The next state by byte.
 
-    __slots__ = ("machine", "ways", "rest")
+    ``ways`` has the open places in turn: the token before a place, then the
+    node of the bytes read since in the tree of all tokens. ``token`` is the last token so far.
+    """
+
+    __slots__ = ("machine", "token", "ways")
 
-    def __init__(self, machine: Transducer, ways: tuple):
-        self.machine, self.ways = machine, ways
-        self.rest = ways[-1][0][1:]
+    def __init__(self, machine: Transducer, ways: tuple[int, ...]):
+        self.machine, self.ways, self.token = machine, ways, ways[-2]
 
-    def __missing__(self, byte: int):
-        step = self[byte] = self.machine.step(self.ways, byte)
-        return step
+    def __missing__(self, byte: int) -> State:
+        after = self[byte] = self.machine.step(self.ways, byte)
+        return after
 
 
 class Transducer:
     """Encodes one piece of text at a time, as merging by rank would.
 
-    A way is a pair: the last emitted token with those not yet emitted, and the
-    begun bytes of the next token. The last way of a state is the
-    encoding of what has been read so far. Built states are dropped when there
-    are more than ``max_states``, which bounds the memory.
+    Built states are dropped when there are more than ``max_states``, which
+    bounds the memory.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
         if missing := [b for b in range(256) if bytes([b]) not in ranks]:
             raise ValueError(f"the vocabulary lacks the single bytes {missing}")
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
-        self.begun = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self.children: dict[int, int] = {}  # by node * 256 + byte
+        self.node_tokens, self.node_sizes, self.grows = [NO_TOKEN], [0], [True]
+        for token, rank in ranks.items():
+            self.node_tokens[self.node_of(token)] = rank
         self.max_states = max_states
-        self.borders: dict[tuple[int, int], bool] = {}
+        self.borders: dict[int, bool] = {}
         self.edges: dict[tuple[int, int], list | None] = {}
-        self.states: dict[tuple, State] = {}
-        self.reset()
+        self.states: dict[tuple[int, ...], State] = {}
+        self.start = State(self, (BEGIN, 0))
 
     def reset(self) -> None:
-        for state in self.states.values():
+        for state in [self.start, *self.states.values()]:
             state.clear()  # states refer to each other
-        self.states = {}
-        self.start = State(self, (((BEGIN,), b""),))
+        self.states.clear()
+
+    def node_of(self, token: bytes) -> int:
+        node = 0
+        for byte in token:
+            child = self.children.get(node << 8 | byte)
+            if child is None:
+                child = self.children[node << 8 | byte] = len(self.grows)
+                self.grows[node] = True
+                self.node_tokens.append(NO_TOKEN)
+                self.node_sizes.append(self.node_sizes[node] + 1)
+                self.grows.append(False)
+            node = child
+        return node
 
     def encode(self, piece: bytes) -> list[int]:
-        state, ids = self.start, []
-        for byte in piece:
-            state, certain = state[byte]
-            if certain:
-                ids += certain
-        ids += state.rest
+        state, read, ids = self.start, [], []
+        for start in range(0, len(piece), LOOKAHEAD):
+            if start:
+                certain = self.certain(read)
+                ids += self.tokens_before(read, certain)
+                del read[:certain]
+            read += [state := state[byte] for byte in piece[start : start + LOOKAHEAD]]
+        return ids + self.tokens_before(read, len(read))
+
+    def tokens_before(self, read: list[State], end: int) -> list[int]:
+        """The tokens of the first ``end`` bytes, from the states after each byte."""
+        ids = []
+        while end:
+            token = read[end - 1].token
+            ids.append(token)
+            end -= self.sizes[token]
+        ids.reverse()
         return ids
 
-    def step(self, ways: tuple, byte: int) -> tuple[State, tuple[int, ...]]:
-        after, whole, read = [], None, bytes((byte,))
-        for tokens, begun in ways:
-            begun += read
-            if whole is None:  # exactly one way ends here
-                token = self.ranks.get(begun)
-                if token is not None and self.fits(tokens[-1], token):
-                    whole = (*tokens, token)
-            if begun in self.begun:
-                after.append((tokens, begun))
-        certain = min([len(tokens) for tokens, _ in after], default=len(whole)) - 1
-        for tokens, _ in after:
-            while tokens[: certain + 1] != whole[: certain + 1]:
-                certain -= 1
-        after.append((whole, b""))
-        # The last emitted token only matters to a way that has none after it.
-        known = whole[certain] if any([len(t) == certain + 1 for t, _ in after]) else BEGIN
-        key = tuple([((known, *tokens[certain + 1 :]), begun) for tokens, begun in after])
+    def certain(self, read: list[State]) -> int:
+        """How many bytes have tokens that no later byte can change."""
+        places = {len(read) - self.node_sizes[node] for node in read[-1].ways[1::2]}
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - self.sizes[read[last - 1].token])
+        return places.pop()
+
+    def step(self, ways: tuple[int, ...], byte: int) -> State:
+        found, after = NO_TOKEN, []
+        each = iter(ways)
+        for before, node in zip(each, each):
+            child = self.children.get(node << 8 | byte)
+            if child is not None:
+                token = self.node_tokens[child]
+                if found == NO_TOKEN and token != NO_TOKEN and self.fits(before, token):
+                    found = token  # exactly one way ends here
+                if self.grows[child]:
+                    after += before, child
+        key = (*after, found, 0)
         state = self.states.get(key)
         if state is None:
             if len(self.states) >= self.max_states:
                 self.reset()
             state = self.states[key] = State(self, key)
-        return state, whole[1 : certain + 1]
+        return state
 
     def fits(self, left: int, right: int) -> bool:
         """Whether BPE keeps ``left`` and ``right`` apart when they are neighbours."""
-        known = self.borders.get((left, right))
+        border = left << 32 | right
+        known = self.borders.get(border)
         if known is None:
             if len(self.borders) >= self.max_states:
                 self.borders.clear()
-            known = self.borders[left, right] = self._fits(left, right)
+            known = self.borders[border] = self._fits(left, right)
         return known
 
     def _fits(self, left: int, right: int) -> bool:
@@ -173,24 +208,27 @@ class Transducer:
 class TextEncoder(dict):
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
-    As a dictionary it keeps the ids of words met before, up to ``max_words``.
+    As a dictionary it keeps the ids of words met before. When there are
+    ``max_words``, they become the older half, of which those met again stay.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 150_000):
         self.pieces = regex.compile(pattern).findall
         self.machine = Transducer(ranks)
         self.max_words = max_words
+        self.older: dict[str, bytes] = {}
 
     def encode_part(self, part: str) -> bytes:
         ids = array("I")
-        for piece in self.pieces(part):
+        for piece in [part] if part[1:].isalpha() and part[0] == " " else self.pieces(part):
             ids.extend(self.machine.encode(piece.encode()))
         return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.max_words:
+            self.older = dict(self)
             self.clear()
-        ids = self[word] = self.encode_part(" " + word)
+        ids = self[word] = self.older.get(word) or self.encode_part(" " + word)
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -215,13 +253,8 @@ def decode_stream(ids: Iterable[int], token_bytes: dict[int, bytes], step: int =
     yield decoder.decode(b"".join(part), final=True)
 
 
-def build_encoder(ranks: dict[bytes, int]) -> TextEncoder:
-    gc.collect()  # states refer to each other; those of an earlier job may still be there
-    return TextEncoder(ranks)
-
-
 def encode_batches(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
-    encoder = once_per_worker(ranks, build_encoder)
+    encoder = once_per_worker(ranks, TextEncoder)
     # States are many small objects, and searching them for cycles takes long.
     gc.disable()
     try:
@@ -281,7 +314,7 @@ def round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
     rows = documents.select("doc_id", "text")
 
     def both(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = once_per_worker(ranks, build_encoder).machine.token_bytes
+        token_bytes = once_per_worker(ranks, TextEncoder).machine.token_bytes
         return decode_batches(encode_batches(batches, ranks), token_bytes)
 
     return rows.mapInArrow(both, T.StructType([rows.schema["doc_id"], TOKEN_IDS, TEXT]))

@@ -27,36 +27,40 @@ from pyspark.sql import types as T
 from chatstats.llm.texts import filled, share, once_per_worker, text_slices
 
 SHINGLE_WORDS = 5
+MIN_ITEM_WORDS = 3
 MIN_CONTAINMENT = 0.8
 BLOCK_ITEMS = 20_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 20
+# Scripts without spaces between words; each of their characters counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def plain_words(texts: pa.Array) -> pa.ListArray:
     """Words in lower case, with ASCII punctuation taken as white space."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), pattern="[[:punct:]]+", replacement=" ")
+    spaced = pc.replace_substring_regex(spaced, pattern=UNSPACED, replacement=r" \1 ")
     return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
 
 
-def shingle_hashes(words: pa.Array) -> np.ndarray:
-    """A hash for the shingle that begins at each word, as if all words were one text."""
+def shingle_hashes(words: pa.Array, size: int) -> np.ndarray:
+    """A hash for the ``size`` words that begin at each word, as if all words were one text."""
     coded = words.dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    if len(words) < SHINGLE_WORDS:
+    if len(words) < size:
         return np.empty(0, np.uint64)
     hashes = pd.util.hash_array(distinct, categorize=False)[coded.indices.to_numpy(zero_copy_only=False)]
-    count = len(hashes) - SHINGLE_WORDS + 1
+    count = len(hashes) - size + 1
     mixed = hashes[:count].copy()
-    for at in range(1, SHINGLE_WORDS):
+    for at in range(1, size):
         mixed *= MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
         mixed += hashes[at : at + count]
     return mixed
 
 
-def shingles(words: list[str]) -> set[str]:
-    return {" ".join(words[at : at + SHINGLE_WORDS]) for at in range(len(words) - SHINGLE_WORDS + 1)}
+def shingles(words: list[str], size: int) -> set[str]:
+    return {" ".join(words[at : at + size]) for at in range(len(words) - size + 1)}
 
 
 @dataclass
@@ -70,7 +74,9 @@ class ItemSearch:
     def __post_init__(self):
         texts = pa.array([text or "" for _, text in self.items], pa.string())
         words = plain_words(texts).to_pylist()
-        self.shingles = [shingles(w) for w in words]
+        # An item of fewer words than a shingle is one shingle.
+        self.sizes = [min(len(w), SHINGLE_WORDS) for w in words]
+        self.shingles = [shingles(w, size) if size >= MIN_ITEM_WORDS else set() for w, size in zip(words, self.sizes)]
         partitions = defaultdict(list)
         for number, found in enumerate(self.shingles):
             if found:
@@ -80,7 +86,7 @@ class ItemSearch:
             largest = max(len(self.shingles[number]) for number in members)
             sketch = largest - int(np.ceil(largest * self.min_containment - 1e-9)) + 1
             for number in members:
-                for value in np.unique(shingle_hashes(pa.array(words[number], pa.string())))[:sketch]:
+                for value in np.unique(shingle_hashes(pa.array(words[number], pa.string()), self.sizes[number]))[:sketch]:
                     self.by_hash[int(value)].append(number)
         self.hashes = np.array(sorted(self.by_hash), np.uint64)
         self.filter = np.zeros(1 << FILTER_BITS, bool)
@@ -91,17 +97,19 @@ class ItemSearch:
         words = plain_words(texts)
         flat = words.flatten()
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))])
-        hashes = shingle_hashes(flat)
-        maybe = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
-        maybe = maybe[np.isin(hashes[maybe], self.hashes)]
         candidates = defaultdict(set)
-        rows = np.searchsorted(bounds, maybe, side="right") - 1
-        for row, value in zip(rows.tolist(), hashes[maybe].tolist()):
-            candidates[row].update(self.by_hash[value])
-        for row, numbers in candidates.items():
-            own = shingles(words[row].as_py())
+        for size in {size for size, found in zip(self.sizes, self.shingles) if found}:
+            hashes = shingle_hashes(flat, size)
+            maybe = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
+            maybe = maybe[np.isin(hashes[maybe], self.hashes)]
+            rows = np.searchsorted(bounds, maybe, side="right") - 1
+            for row, value in zip(rows.tolist(), hashes[maybe].tolist()):
+                candidates[row].update(self.by_hash[value])
+        for row, numbers in sorted(candidates.items()):
+            text = words[row].as_py()
+            own = {size: shingles(text, size) for size in {self.sizes[number] for number in numbers}}
             for number in sorted(numbers):
-                shared = len(self.shingles[number] & own)
+                shared = len(self.shingles[number] & own[self.sizes[number]])
                 if shared >= self.min_containment * len(self.shingles[number]) - 1e-9:
                     yield row, number, shared
 
@@ -125,8 +133,9 @@ def contained_items(
 
     An item is in a document if the whole text has at least ``min_containment``
     of the item's distinct five-word shingles; case and ASCII punctuation do
-    not count. Items of fewer than five words are too common to show a leak
-    and are never found, and neither are null or empty texts. Repeated rows of
+    not count. An item of three or four words has to be there as it is; shorter
+    ones are too common to show a leak and are never found, and neither are null
+    or empty texts. In scripts without spaces, characters count as words. Repeated rows of
     ``documents`` give a row each; repeated items give one. Every block of
     items reads the documents once.
     """

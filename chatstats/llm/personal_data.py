@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +29,12 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 SECRET_NAMES = ("password", "passwd", "pwd", "passphrase", "secret", "token", "api_key", "apikey", "access_key", "credential")
 
 # What follows such a name and "=" or ":", up to its closing quote or white
-# space; marks that end a sentence or a list item are not part of it.
+# space; marks that end a sentence or a list item are not part of it. A plain
+# word is no candidate, since ordinary sentences go on that way.
 NAMED_VALUE = (
     r"""(?<=[=:][ \t]{0,3}["']?)(?<=(?i:"""
     + "|".join(SECRET_NAMES)
-    + r""")["']?[ \t]{0,3}[=:][ \t]{0,3}["']?)(?!["'])"""
+    + r""")["']?[ \t]{0,3}[=:][ \t]{0,3}["']?)(?!["'])(?!\p{Lu}?\p{Ll}*+(?:[\s.,;:!?"')\]}]|$))"""
     r"""(?:(?<=")[^\s"]++(?=")|(?<=')[^\s']++(?=')|\S*[^\s.,;"')\]}])"""
 )
 
@@ -51,11 +52,11 @@ PATTERNS = {
 #: Openings of keys that services issue.
 KEY_OPENINGS = ("AKIA", "ASIA", "ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-", "xoxp-", "AIza")
 CONTEXT_CHARS = 16
-SPAN = "array<struct<start:int,end:int,kind:int,match:string,before:string>>"
+SPAN = "array<struct<start:int,kind:int,end:int,match:string,before:string>>"  # in the order in which spans are listed
 
 
 def matches(text: Column, kind: str) -> Column:
-    """All matches of a kind's pattern with their place: leftmost first, without overlap.
+    """The valid matches of a kind's pattern with their place: leftmost first, without overlap.
 
     Start and end count characters; ``before`` is what stands right before.
     """
@@ -69,12 +70,14 @@ def matches(text: Column, kind: str) -> Column:
         end = begin + F.char_length(item["match"])
         span = F.struct(
             begin.alias("start"),
-            end.alias("end"),
             F.lit(KINDS.index(kind)).alias("kind"),
+            end.alias("end"),
             item["match"].alias("match"),
             F.right(item["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
         )
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        # Only what is kept costs a copy of the list.
+        kept = F.when(is_valid(kind, span), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        return F.struct(end.alias("at"), kept.alias("spans"))
 
     items = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
     placed = F.aggregate(items, start, place, lambda done: done["spans"])
@@ -112,7 +115,7 @@ def is_valid(kind: str, span: Column) -> Column:
 
 def rule_spans(text: Column) -> Column:
     """The spans of the kinds with fixed rules; matches that fail a rule are dropped."""
-    return F.concat(*(F.filter(matches(text, kind), partial(is_valid, kind)) for kind in KINDS[:4]))
+    return F.concat(*(matches(text, kind) for kind in KINDS[:4]))
 
 
 def vote(yes: Column, no: Column) -> Column:

@@ -186,6 +186,34 @@ def test_personal_data(documents, nothing):
     assert personal_data.redact(nothing, untrained).count() == 0
 
 
+def test_spans_that_begin_together_are_listed_by_kind(spark):
+    # Made-up addresses that begin with a number of another kind.
+    texts = ["1.2.3.4@example.org", "4111 1111 1111 1111@example.org", "4111111111111111@example.org or 9.9.9.9"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ruled = personal_data.listing(F.array_sort(personal_data.rule_spans(F.col("text"))))
+    assert [row[0] for row in rows.orderBy("doc_id").select(ruled).collect()] == [
+        "email:0:19,ip:0:7",
+        "card:0:19,email:15:31",
+        "email:0:28,card:0:16,ip:32:39",
+    ]
+
+
+def test_many_numbers_and_plain_sentences(spark):
+    sentence = "Your password: required for login. Each token: a small thing. Secret: None"
+    numbers = "".join(f"{n}; " for n in range(100_000))
+    texts = spark.createDataFrame([(1, sentence), (2, numbers)], "doc_id long, text string")
+    assert dict(personal_data.redact(texts, personal_data.train_secrets(texts)).collect()) == {1: sentence, 2: numbers}
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    items = [(1, "Quartz glows blue"), (2, "海の向こうに古い船が見える"), (3, "old ship"), (4, "one two three four")]
+    texts = ["why quartz, glows blue at night", "昨日、海の向こうに古い船が見えると言った。", "the old ship", "one two three or four"]
+    documents = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contamination.contained_items(documents, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_passwords_of_any_shape_are_found_behind_their_names(spark):
     # Made-up passwords.
     secrets = ["hunter2", "correct-horse-battery", "P@ssw0rd!2024", "abcdef123456!xyz"]

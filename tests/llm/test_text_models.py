@@ -28,7 +28,9 @@ def random_texts(count: int, length: int) -> list[str]:
     return ["".join(source.choices(PIECES, k=source.randrange(length))) for _ in range(count)]
 
 
-def test_transducer_encodes_as_rank_merging_does():
+@pytest.mark.parametrize("lookahead", [3, 1 << 16])
+def test_transducer_encodes_as_rank_merging_does(monkeypatch, lookahead):
+    monkeypatch.setattr(byte_bpe, "LOOKAHEAD", lookahead)
     ranks = byte_bpe.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))
     encoder = byte_bpe.TextEncoder(ranks, max_words=50)
     encoder.machine.max_states = 500  # states are dropped and built again on the way
@@ -153,7 +155,7 @@ def test_short_items_are_found_in_long_texts_despite_changed_words():
     search = ItemSearch([(1, item), (2, "only four words here"), (3, None)], 0.8)
     filler = " ".join(f"other{n}" for n in range(5000))
     texts = [f"{filler} {item.upper()}! {filler}", item.replace("word7 ", "x "), item.replace("word7 ", "x ").replace("word20 ", "y "), "only four words here", ""]
-    assert [(row, number) for row, number, _ in search.search(pa.array(texts))] == [(0, 0), (1, 0)]
+    assert [(row, number) for row, number, _ in search.search(pa.array(texts))] == [(0, 0), (1, 0), (3, 1)]
 
 
 def test_labelers_that_agree_are_trusted():
