@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from chatstats.llm.quality_rules import list_bounds
 from chatstats.llm.texts import filled, text_slices
 
 MAX_EXAMPLES = 4000
-MAX_EXAMPLE_LINES = 256
+MAX_LINES = 400_000
 
 #: Characters whose share of a line is a feature, by class.
 CLASSES = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "#*$%&<>@^~=+_\\/{}[]", "!?", "|", ".,;:'\"()-", " \t")
@@ -136,16 +136,29 @@ def fit_field(lines: Lines, labels: np.ndarray, steps: int = 200, rate: float =
     return field
 
 
-def train(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> LineField:
+def train(
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_lines: int = MAX_LINES
+) -> LineField:
     """Fit on ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``documents``.
 
-    The fit uses at most ``max_examples`` labelled documents, picked by a hash
-    of their id, of at most 256 lines each; only their features reach the
-    driver. Without any, all scores are 0.5.
+    The fit uses whole labelled documents in the order of a hash of their id:
+    at most ``max_examples``, as long as they have at most ``max_lines`` lines
+    together. One that alone has more is passed over. Only their features reach
+    the driver. Without any, all scores are 0.5.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("label"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).withColumnRenamed("doc_id", "labelled")
-    rows = documents.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("labelled"))
+    texts = documents.select("doc_id", "text")
+    n_lines = F.regexp_count(F.coalesce("text", F.lit("")), F.lit("\n")) + 1
+    sized = (
+        texts.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled"))
+        .groupBy("labelled", "label")
+        .agg(F.sum(n_lines).alias("n_lines"))
+        .where(F.col("n_lines") <= max_lines)
+    )
+    so_far = F.sum("n_lines").over(Window.orderBy(F.xxhash64("labelled"), "labelled"))
+    chosen = sized.withColumn("so_far", so_far).where(F.col("so_far") <= max_lines).select("labelled", "label")
+    rows = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -153,7 +166,6 @@ def train(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
             found = [
                 (label, lines.sizes[a:b].astype("<i8").tobytes(), lines.features[a:b].tobytes())
                 for label, a, b in zip(batch.column("label").to_pylist(), lines.bounds[:-1], lines.bounds[1:])
-                if b - a <= MAX_EXAMPLE_LINES
             ]
             columns = zip(*found) if found else ([], [], [])
             kinds = (pa.int32(), pa.binary(), pa.binary())
@@ -186,7 +198,10 @@ def score(documents: DataFrame, field: LineField) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, field: LineField, min_score: float = 0.5) -> DataFrame:
-    """The documents that score at least ``min_score``, with all their columns."""
+    """The documents that score at least ``min_score``, with all their columns.
+
+    Null and empty texts are one empty line. Repeated rows are judged each.
+    """
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
