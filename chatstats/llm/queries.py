@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatstats.llm import (
@@ -114,11 +114,11 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
             F.crc32("token_ids").alias("ids_crc32"),
         )
     )
-    # One row a file: what all files before it hold.
+    # One row a file, with what all files before it hold.
     sizes = stored.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
-    before = sizes.alias("a").join(sizes.alias("b"), F.col("b.shard") < F.col("a.shard"), "left")
-    offsets = before.groupBy("a.shard").agg(F.coalesce(F.sum("b.size"), F.lit(0)).alias("offset"))
-    return stored.join(F.broadcast(offsets), "shard").select(
+    before = F.sum("size").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("shard", F.coalesce(before, F.lit(0)).alias("offset"))
+    return stored.join(offsets, "shard").select(
         "doc_id", (F.col("offset") + F.col("position")).alias("start"), "n_tokens", "ids_crc32"
     )
 

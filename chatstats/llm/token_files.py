@@ -33,6 +33,7 @@ from chatstats.llm.word_tokens import WordEncoder
 
 BLOCK_IDS = 1024
 PACKED_SHARE = 95
+FILE_TEXT_BYTES = 256 << 20
 BLOCK_HEAD = "<IHHB"
 INDEX_TAIL = "<III"
 
@@ -76,8 +77,9 @@ def write_token_files(
 
     Each document's ids are followed by ``end_id``; null and empty texts have
     that alone. Null document ids come first, and repeated rows are written
-    each. A file holds a range of document ids; ``shards`` sets the number of
-    files, by default that of Spark's shuffle partitions.
+    each. A file holds a range of document ids. ``shards`` sets the number of
+    files; by default it is that of Spark's shuffle partitions, or more where
+    files would otherwise hold over 256 MB of text on average.
     """
     definition = share(documents.sparkSession.sparkContext, Path(tokenizer_path).read_text("utf-8"))
 
@@ -115,6 +117,10 @@ def write_token_files(
             yield pa.record_batch([pa.array([*last, index], pa.binary())], names=["value"])
 
     rows = documents.select("doc_id", "text")
+    if shards is None:
+        total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        needed = -(-total // FILE_TEXT_BYTES)
+        shards = needed if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
     spread = rows.repartitionByRange(shards, "doc_id") if shards else rows.repartitionByRange("doc_id")
     blocks = spread.sortWithinPartitions("doc_id").mapInArrow(write, "value binary")
     blocks.select(F.col("value").cast("string")).write.text(folder)
