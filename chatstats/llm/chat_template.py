@@ -2,12 +2,15 @@
 
     {{ expression }}                                     writes a value
     {% for name in expression %} ... {% endfor %}        repeats
-    {% if expression %} ... {% else %} ... {% endif %}   chooses
+    {% if expression %} ... {% elif expression %} ... {% else %} ... {% endif %}
+                                                         chooses
     {% generation %} ... {% endgeneration %}             marks what a model is to learn
 
 Expressions have strings, numbers, names, ``name.field`` (of a mapping), ``==``,
-``!=``, ``+``, ``and``, ``or``, ``not``, conditionals and ``value | filter``. A
-template can do nothing else: it reaches no attributes, calls or builtins.
+``!=``, ``+``, ``and``, ``or``, ``not``, conditionals and ``value | filter``.
+``and``, ``or`` and conditionals give one of their values and compute no other.
+In a repetition, ``loop.index`` counts from 1 and ``loop.first`` marks the first.
+A template can do nothing else: it reaches no attributes, calls or builtins.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import operator
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 TAG = re.compile(r"\{\{(.*?)\}\}|\{%(.*?)%\}", re.DOTALL)
@@ -66,6 +70,30 @@ def apply(function: Callable, *parts: Expression) -> Expression:
     return Computed(lambda values: function(*(read(values) for read in readers)))
 
 
+def choose(test: Expression, yes: Expression, no: Expression) -> Expression:
+    if isinstance(test, Constant):
+        return yes if test.value else no
+    holds, first, second = map(closure, (test, yes, no))
+    return Computed(lambda values: first(values) if holds(values) else second(values))
+
+
+def either(both: bool) -> Callable[[Expression, Expression], Expression]:
+    """``and`` if ``both``, else ``or``: the second value only where the first leaves it open."""
+
+    def join(left: Expression, right: Expression) -> Expression:
+        if isinstance(left, Constant):
+            return right if bool(left.value) == both else left
+        first, second = closure(left), closure(right)
+
+        def read(values: Values) -> Any:
+            found = first(values)
+            return second(values) if bool(found) == both else found
+
+        return Computed(read)
+
+    return join
+
+
 def closure(part: Expression) -> Callable[[Values], Any]:
     if isinstance(part, Constant):
         value = part.value
@@ -97,9 +125,9 @@ def convert(node: ast.expr) -> Expression:
         case ast.UnaryOp(op=ast.Not(), operand=operand):
             return apply(operator.not_, convert(operand))
         case ast.BoolOp(op=kind, values=parts):
-            return apply(lambda *found: (all if isinstance(kind, ast.And) else any)(found), *map(convert, parts))
+            return reduce(either(isinstance(kind, ast.And)), map(convert, parts))
         case ast.IfExp(test=test, body=yes, orelse=no):
-            return apply(lambda chosen, a, b: a if chosen else b, *map(convert, (test, yes, no)))
+            return choose(*map(convert, (test, yes, no)))
     raise TemplateError(f"not allowed in a template: {ast.unparse(node)}")
 
 
@@ -141,15 +169,14 @@ def parse(source: str) -> list:
             at, position = at + 1, end
             if written is not None:
                 body.append(Write(expression(written)))
-            elif word in closers:
+            elif word.partition(" ")[0] in closers:
                 return body, word
             elif word == "generation":
                 body.append(Generation(block("endgeneration")[0]))
             elif found := re.fullmatch(r"for\s+(\w+)\s+in\s+(.+)", word, re.DOTALL):
                 body.append(Repeat(found[1], expression(found[2]), block("endfor")[0]))
             elif found := re.fullmatch(r"if\s+(.+)", word, re.DOTALL):
-                yes, closer = block("else", "endif")
-                body.append(Choose(expression(found[1]), yes, block("endif")[0] if closer == "else" else []))
+                body.append(choice(found[1]))
             else:
                 raise TemplateError(f"unexpected tag: {word}")
         if closers:
@@ -157,6 +184,12 @@ def parse(source: str) -> list:
         body.append(Write(Constant(source[position:])))
         return body, ""
 
+    def choice(test: str) -> Choose:
+        yes, closer = block("elif", "else", "endif")
+        word, _, next_test = closer.partition(" ")
+        no = [choice(next_test)] if word == "elif" else block("endif")[0] if word == "else" else []
+        return Choose(expression(test), yes, no)
+
     return fold(block()[0])
 
 
@@ -213,8 +246,8 @@ def compile_statement(node: Any, learned: bool) -> Callable[[Values], Iterator[P
             each, inner = closure(items), compile_body(body, learned)
 
             def repeat(values: Values) -> Iterator[Piece]:
-                for item in each(values):
-                    yield from inner({**values, name: item})
+                for index, item in enumerate(each(values), 1):
+                    yield from inner({**values, "loop": {"index": index, "first": index == 1}, name: item})
 
             return repeat
     raise TypeError(node)

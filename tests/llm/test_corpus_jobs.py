@@ -135,25 +135,52 @@ def test_near_duplicate_groups(documents, nothing):
 
     kept = simhash.one_of_each_group(documents)
     assert kept.columns == documents.columns
-    assert sorted(row["doc_id"] for row in kept.collect()) == sorted({i for i in smallest.values() if i is not None})
+    assert Counter(row["doc_id"] for row in kept.collect()) == Counter(smallest[g] for g in set(group))
     assert simhash.one_of_each_group(nothing).count() == 0
 
 
-@pytest.mark.parametrize("max_bits", [0, 2, 5])
-def test_near_pairs_are_all_pairs_within_the_distance(spark, max_bits):
+def groups_of(nodes: list[int], links: list[tuple[int, int]]) -> set[frozenset]:
+    group = {node: {node} for node in nodes}
+    for a, b in links:
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            for node in group[b]:
+                group[node] = group[a]
+    return {frozenset(members) for members in group.values()}
+
+
+@pytest.mark.parametrize(("max_bits", "list_rows"), [(0, 2048), (2, 5), (4, 2048), (5, 7)])
+def test_links_connect_what_all_pairs_within_the_distance_connect(spark, max_bits, list_rows):
     source = random.Random(max_bits)
     values = {source.getrandbits(64) for _ in range(30)}
     for value in list(values):
-        for _ in range(8):
+        for _ in range(12):
+            value ^= 1 << source.randrange(64)
             value ^= 1 << source.randrange(64)
             values.add(value)
-    signed = [(n, v - (v >> 63 << 64)) for n, v in enumerate(sorted(values))]
-    found = simhash.near_pairs(spark.createDataFrame(signed, "head long, fingerprint long"), max_bits)
-    expected = {
-        frozenset((a, b)) for (a, x), (b, y) in combinations(signed, 2) if ((x ^ y) & (2**64 - 1)).bit_count() <= max_bits
-    }
-    pairs = [frozenset(row) for row in found.collect()]
-    assert len(pairs) == len(set(pairs)) and set(pairs) == expected
+    signed = [v - (v >> 63 << 64) for v in values]
+    table = spark.createDataFrame([(v,) for v in signed], "fingerprint long").repartition(3)
+    links = [tuple(row) for row in simhash.near_links(table, max_bits, list_rows).collect()]
+    near = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits]
+    assert {frozenset(link) for link in links} <= {frozenset(pair) for pair in near}
+    assert groups_of(signed, links) == groups_of(signed, near)
+
+
+def test_a_large_group_of_like_fingerprints_has_few_links(spark):
+    values = [(1 << a) | (1 << b) for a, b in combinations(range(63), 2)]
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), max_bits=4)
+    found = [tuple(row) for row in links.collect()]
+    assert len(groups_of(values, found)) == 1
+    assert len(found) < 35 * len(values)
+
+
+def test_groups_without_any_document_id_keep_one_row(spark):
+    rows = [(None, "a text of its own", "x"), (None, "A text of its own", "x"), (None, "known text", "y"), (4, "known text", "z")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string"))
+    assert sorted((r["doc_id"] or 0, r["text"].lower(), r["fingerprint"]) for r in kept.collect()) == [
+        (0, "a text of its own", "x"),
+        (4, "known text", "z"),
+    ]
 
 
 def test_contaminated_documents(spark, documents, nothing):
@@ -251,6 +278,19 @@ def test_quality_scores(spark, documents, nothing):
     assert quality_crf.score(nothing, field).count() == 0
 
 
+def test_long_labelled_documents_are_learned_from(spark):
+    # Made-up texts, all longer than most documents.
+    lines = ["CLICK $$$ >>> free !!!", "the harbour was quiet and the old ship lay still."]
+    rows = [(n, "\n".join([lines[n % 2]] * (500 + n)), n % 2) for n in range(20)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    for max_lines in (quality_crf.MAX_LINES, 3000):
+        field = quality_crf.train(texts.drop("quality"), texts.drop("text"), max_lines=max_lines)
+        scores = dict(quality_crf.score(texts, field).collect())
+        assert all((score >= 0.5) == (doc_id % 2 == 1) for doc_id, score in scores.items())
+    unlearned = quality_crf.train(texts.drop("quality"), texts.drop("text"), max_lines=400)
+    assert {row["score"] for row in quality_crf.score(texts, unlearned).collect()} == {0.5}
+
+
 def test_quality_rules(documents, nothing):
     found = quality_rules.quality_rules(documents).collect()
     assert len(found) == len(odd_rows())

@@ -82,6 +82,16 @@ def test_templates_fold_constants_and_mark_generation():
     assert list(render({"ms": iter([{"r": "x", "t": "a"}, {"r": "y", "t": "b"}])})) == [("A", True), (";", False), (";", False)]
 
 
+def test_templates_compute_only_what_they_choose():
+    render = chat_template.compile_template(
+        "{% for m in ms %}{{ loop.index }}{% if m.r == 'x' %}a{% elif m.r == 'y' %}b{% elif m.r %}c{% else %}d{% endif %}"
+        "{{ m.r and m.t or 'none' }}{{ '' if loop.first else m.u }};{% endfor %}"
+    )
+    turns = [{"r": "x", "t": "1"}, {"r": "y", "t": "", "u": "+"}, {"r": "z", "t": "3", "u": ""}, {"r": "", "u": "-"}]
+    assert "".join(text for text, _ in render({"ms": turns})) == "1a1;2bnone+;3c3;4dnone-;"
+    assert chat_template.parse("{{ 'a' and 'b' or x }}") == [chat_template.Write(chat_template.Constant("b"))]
+
+
 @pytest.mark.parametrize("source", ["{{ x.__class__() }}", "{{ open('f') }}", "{% for x in y %}", "{% include 'f' %}", "{{ x[0] }}"])
 def test_templates_allow_nothing_else(source):
     with pytest.raises(chat_template.TemplateError):
