@@ -27,6 +27,7 @@ from chatstats.session import materialize
 HASH_SEED = 42
 BYTES = 8
 LIST_ROWS = 2048
+BROADCAST_ROWS = 1_000_000  # of an id, a count and a flag: some 40 MB in memory
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -183,11 +184,23 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_bits: in
     That is the one with the smallest id; of repeated rows one stays. Of a
     group in which no row has an id, one row with its smallest fingerprint stays.
     """
-    groups = materialize(fingerprint_groups(materialize(fingerprints(documents, shingle_words)), max_bits))
-    first = groups.where("component_id IS NOT NULL").select(F.col("component_id").alias("kept_id")).distinct()
-    kept = documents.join(first, documents["doc_id"] == first["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    prints = materialize(fingerprints(documents, shingle_words))
+    groups = materialize(fingerprint_groups(prints, max_bits))
+    rows_by_id = (
+        prints.where("doc_id IS NOT NULL")
+        .join(groups, "fingerprint")
+        .groupBy(F.col("doc_id").alias("named"))
+        .agg(F.count("*").alias("times"), F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
+    )
+    # Most documents stay and occur once. Joining the others alone spares the texts a shuffle.
+    others = materialize(rows_by_id.where("times > 1 OR NOT first"))
+    if others.count() <= BROADCAST_ROWS:
+        others = F.broadcast(others)
+    several = others.where("first")
+    single = documents.where("doc_id IS NOT NULL").join(others, documents["doc_id"] == others["named"], "left_anti")
+    repeated = documents.join(several, documents["doc_id"] == several["named"], "left_semi").dropDuplicates(["doc_id"])
 
     unnamed = documents.where("doc_id IS NULL").select("text", F.struct("*").alias("row"))
     leads = groups.where("component_id IS NULL AND fingerprint = lead").select("fingerprint")
-    others = fingerprints(unnamed, shingle_words, "row").join(leads, "fingerprint", "left_semi")
-    return kept.union(others.dropDuplicates(["fingerprint"]).select("row.*"))
+    unknown = fingerprints(unnamed, shingle_words, "row").join(leads, "fingerprint", "left_semi")
+    return single.union(repeated).union(unknown.dropDuplicates(["fingerprint"]).select("row.*"))

@@ -32,7 +32,7 @@ from chatstats.session import fresh_dir
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-CLASHING = ["score", "row", "word", "count", "found", "ruled", "kept_id", "item_id", "token_ids", "fingerprint", "head", "node"]
+CLASHING = ["score", "row", "word", "count", "found", "ruled", "kept_id", "item_id", "token_ids", "fingerprint", "head", "node", "named", "times", "first"]
 ITEM = " ".join(f"item{n}" for n in range(12))
 
 
@@ -121,7 +121,9 @@ def simple_fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def test_near_duplicate_groups(documents, nothing):
+@pytest.mark.parametrize("broadcast_rows", [simhash.BROADCAST_ROWS, 0])
+def test_near_duplicate_groups(documents, nothing, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(simhash, "BROADCAST_ROWS", broadcast_rows)
     prints = [simple_fingerprint(text) for _, text in odd_rows()]
     ids = [doc_id for doc_id, _ in odd_rows()]
     group = list(range(len(ids)))
