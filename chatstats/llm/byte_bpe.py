@@ -39,6 +39,7 @@ WORD_START = re.compile(r" (?=\S)")
 NEVER = 1 << 62
 BEGIN = -1
 NO_TOKEN = -1
+SECTION = 1 << 16  # characters of a text that are split into words at once
 LOOKAHEAD = 1 << 16  # bytes of a long piece after which its certain tokens are emitted
 
 
@@ -232,8 +233,15 @@ class TextEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        first, *words = WORD_START.split(text)
-        return self.encode_part(first) + b"".join(map(self.__getitem__, words))
+        ids, start = [], 0
+        while start < len(text):
+            # Long texts are split into words section by section, so their words need little memory at once.
+            cut = WORD_START.search(text, start + SECTION)
+            end = cut.start() if cut else len(text)
+            first, *words = WORD_START.split(text[start:end])
+            ids += self.encode_part(first) if first else b"", b"".join(map(self.__getitem__, words))
+            start = end
+        return b"".join(ids)
 
 
 def decode_stream(ids: Iterable[int], token_bytes: dict[int, bytes], step: int = 65_536) -> Iterator[str]:
@@ -263,6 +271,8 @@ def encode_batches(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Itera
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "token_ids"]
             )
+            del ids, batch
+            pa.default_memory_pool().release_unused()
     finally:
         gc.enable()
 
