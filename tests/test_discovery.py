@@ -8,7 +8,9 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
+from chatstats.operators import communities
 from chatstats.operators.change_points import best_cuts
 from chatstats.plans import discovery
 from chatstats.plans.counting import CHAT_WORDS_CTES
@@ -77,3 +79,23 @@ def test_planted_shifts_are_found(spark):
         spark.createDataFrame(rows, "emote string, at long, held long").selectExpr("emote", as_time, "held"),
     ).selectExpr("emote", "unix_seconds(change_ts) DIV 3600", "round(share_before, 3)", "round(share_after, 3)")
     assert [tuple(row) for row in found.collect()] == [("Up", 300, 0.05, 0.1)]
+
+
+def test_only_the_nearest_vectors_leave_a_part(monkeypatch):
+    monkeypatch.setattr(communities, "TILE", 8)
+    source = random.Random(7)
+    vectors = [{f"e{source.randrange(20)}": source.randrange(1, 4) for _ in range(source.randrange(1, 5))} for _ in range(50)]
+    squares = [float(sum(n * n for n in vector.values())) for vector in vectors]
+    entries = [
+        {"number": number, "square": squares[number], "emote": emote, "count": count}
+        for number, vector in enumerate(vectors)
+        for emote, count in vector.items()
+    ]
+    found = communities.nearest_in_part(pa.Table.from_pylist(entries), pa.Table.from_pylist(entries), 3).to_pylist()
+    expected = []
+    for a, vector in enumerate(vectors):
+        dots = [sum(n * other.get(emote, 0) for emote, n in vector.items()) for other in vectors]
+        cosines = [math.floor(dot / math.sqrt(squares[a] * squares[b]) * 1e6 + 0.5 + 1e-9) for b, dot in enumerate(dots)]
+        best = sorted((-cosine, b) for b, cosine in enumerate(cosines) if cosine)[:3]
+        expected += [(a, b, -cosine) for cosine, b in best]
+    assert sorted((row["number"], row["other"], row["cosine"]) for row in found) == sorted(expected)
