@@ -12,6 +12,7 @@ import pyarrow as pa
 
 from chatstats.operators import communities
 from chatstats.operators.change_points import best_cuts
+from chatstats.operators.similar import alike_sets
 from chatstats.plans import discovery
 from chatstats.plans.counting import CHAT_WORDS_CTES
 from tests.helpers import duck_rows
@@ -99,3 +100,26 @@ def test_only_the_nearest_vectors_leave_a_part(monkeypatch):
         best = sorted((-cosine, b) for b, cosine in enumerate(cosines) if cosine)[:3]
         expected += [(a, b, -cosine) for cosine, b in best]
     assert sorted((row["number"], row["other"], row["cosine"]) for row in found) == sorted(expected)
+
+
+def test_alike_sets_are_found_once_whatever_their_size(spark):
+    source = random.Random(3)
+    sets = set()
+    for size in [*range(3, 70), *range(3, 12), 300]:
+        numbers = source.sample(range(400), size)
+        for _ in range(6):
+            changed = set(numbers) - set(source.sample(numbers, source.randrange(size // 6 + 1)))
+            changed |= set(source.sample(range(400), source.randrange(size // 6 + 1)))
+            if len(changed) >= 3:
+                sets.add(tuple(sorted(changed)))
+    sets = sorted(sets)
+    frame = spark.createDataFrame(list(enumerate(sets)), "id long, numbers array<long>")
+    for share in (60, 80, 100):
+        expected = [
+            (a, b)
+            for a, one in enumerate(sets)
+            for b, two in enumerate(sets)
+            if a != b and len(set(one) & set(two)) * 100 >= len(set(one) | set(two)) * share
+        ]
+        assert sorted(tuple(row) for row in alike_sets(frame, 3, share).collect()) == expected
+        assert expected or share == 100
