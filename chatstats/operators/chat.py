@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatstats.functions import text, times
+from chatstats.session import partition_by
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -31,7 +32,7 @@ def dedupe_positions(df: DataFrame) -> DataFrame:
     then exact, and runs as a keys-only hash aggregate with no sort, unlike
     ``dropDuplicates`` over string columns.
     """
-    return df.repartition(*POSITION).distinct()
+    return partition_by(df, *POSITION).distinct()
 
 
 def record_values(records: DataFrame) -> DataFrame:

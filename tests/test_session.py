@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from chatstats import session
 from chatstats.session import fresh_dir, materialize, work_dir
 
 
@@ -22,3 +23,17 @@ def test_materialize_cuts_lineage_into_the_checkpoint_folder(spark):
     assert "LogicalRDD" in plan and "Range" not in plan
     folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
     assert any(name.startswith("rdd-") for name in os.listdir(folder))
+
+
+def test_partitions_grow_with_the_input_files(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "odd [name] 50% {x}")
+    spark.range(2000).repartition(3).write.parquet(path)
+    size = sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path) if name.endswith(".parquet"))
+    escaped = path.translate({ord(c): "\\" + c for c in "[]{}"})
+    stored = spark.read.parquet(escaped).selectExpr("id % 50 AS id")
+    assert session.input_bytes(stored) == size
+    monkeypatch.setattr(session, "PARTITION_BYTES", size // 20)
+    spread = session.partition_by(stored, "id")
+    assert spread.rdd.getNumPartitions() >= 20
+    assert spread.distinct().count() == 50
+    assert session.input_bytes(spark.range(5)) == 0
