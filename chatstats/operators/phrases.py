@@ -8,7 +8,7 @@ double from round to round; few places are left after the first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatstats.functions import text
@@ -21,42 +21,36 @@ def frequent_phrases(records: DataFrame, dictionary: Dictionary, one_in: int = 1
     """Phrases of two or more words with an emote among them: ``phrase, words, messages``.
 
     Each is held by at least one in ``one_in`` of all messages, and by two or more.
-    Messages with the same words are counted once, with their number.
     """
-    words = text.message_words(F.col("message"))
-    messages = chat.dedupe_positions(chat.parsed_messages(records).select(*chat.POSITION, words.alias("words")))
-    texts = messages.groupBy("words").agg(F.count(F.lit(1)).alias("uses"))
-    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
-    total = texts.agg(F.sum("uses")).first()[0] or 0
-    needed = max(2, -(-total // one_in))
+    messages = chat.dedupe_positions(chat.parsed_messages(records).select(*chat.POSITION, "message"))
+    texts = materialize(messages.select("message"))
+    needed = max(2, -(-texts.count() // one_in))
+    texts = texts.select(text.message_words(F.col("message")).alias("words")).where(F.size("words") > 1)
 
-    def frequent(candidates: DataFrame) -> DataFrame:
-        """Phrases that enough messages hold, of ``uses`` and a text's different ``phrases``."""
-        held = candidates.select("uses", F.explode(F.array_distinct("phrases")).alias("phrase"))
-        return held.groupBy("phrase").agg(F.sum("uses").alias("messages")).where(F.col("messages") >= needed)
+    def frequent(texts: DataFrame, phrases: Column) -> DataFrame:
+        """Those of each text's ``phrases`` that enough messages hold."""
+        held = texts.select(F.explode(F.array_distinct(phrases)).alias("phrase"))
+        return materialize(held.groupBy("phrase").agg(F.count(F.lit(1)).alias("messages")).where(F.col("messages") >= needed))
 
-    def phrase(start, size):
+    def phrase(start: Column, size: Column) -> Column:
         return F.array_join(F.slice("words", start + 1, size), " ")
 
     size, found = 1, None
-    common = materialize(frequent(texts.withColumn("phrases", F.col("words"))))
-    every_place = F.sequence(F.lit(0), F.size("words") - 1)
-    marked = texts.where(F.size("words") > 1).withColumn("starts", every_place)
+    common = frequent(texts, F.col("words"))
     while True:
-        # Keep the places where a frequent phrase of this size begins.
-        at = marked.select("id", F.explode("starts").alias("start"), "words").select("id", "start", phrase(F.col("start"), F.lit(size)).alias("phrase"))
-        places = at.join(common.select("phrase"), "phrase", "left_semi").groupBy("id").agg(F.array_sort(F.collect_list("start")).alias("starts"))
-        marked = materialize(texts.join(places.where(F.size("starts") > 1), "id"))
-        longer = F.flatten(
-            F.transform(
-                "starts",
-                lambda start: F.transform(
-                    F.filter("starts", lambda end: (end > start) & (end <= start + size)),
-                    lambda end: phrase(start, end - start + size),
-                ),
-            )
+        # Each is held by one in ``one_in`` messages, so their number is bounded however many messages there are.
+        known = [row["phrase"] for row in common.select("phrase").collect()]
+        every_place = F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)))
+        starts = F.filter(every_place, lambda start: phrase(start, F.lit(size)).isin(known))
+        marked = texts.select("words", starts.alias("starts"))
+        longer = F.transform(
+            "starts",
+            lambda start: F.transform(
+                F.filter("starts", lambda end: (end > start) & (end <= start + size)),
+                lambda end: phrase(start, end - start + size),
+            ),
         )
-        common = materialize(frequent(marked.withColumn("phrases", longer)))
+        common = frequent(marked, F.flatten(longer))
         found = common if found is None else found.union(common)
         size *= 2
         common = common.where(F.size(F.split("phrase", " ")) == size)

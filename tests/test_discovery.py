@@ -11,11 +11,13 @@ import numpy as np
 import pyarrow as pa
 
 from chatstats.operators import communities
+from chatstats.operators.catalog import Dictionary
 from chatstats.operators.change_points import best_cuts
+from chatstats.operators.phrases import frequent_phrases
 from chatstats.operators.similar import alike_sets
 from chatstats.plans import discovery
 from chatstats.plans.counting import CHAT_WORDS_CTES
-from tests.helpers import duck_rows
+from tests.helpers import duck_rows, topic_frame
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -123,3 +125,21 @@ def test_alike_sets_are_found_once_whatever_their_size(spark):
         ]
         assert sorted(tuple(row) for row in alike_sets(frame, 3, share).collect()) == expected
         assert expected or share == 100
+
+
+def test_phrases_of_any_length_in_made_up_chat(spark):
+    source = random.Random(5)
+    song = "la Up di la Up da dum di".split()
+    texts = [source.choices(["la", "Up", "di"], k=source.randrange(4)) + song[source.randrange(3) :] for _ in range(40)] + [["Up"], []]
+    records = topic_frame(spark, [":who PRIVMSG #room :" + "  ".join(words) for words in texts])
+    held = Counter(
+        phrase
+        for words in texts
+        for phrase in {tuple(words[a:b]) for a in range(len(words)) for b in range(a + 2, len(words) + 1)}
+        if "Up" in phrase
+    )
+    expected = {(" ".join(phrase), len(phrase), n) for phrase, n in held.items() if n >= 9}
+    codes = spark.createDataFrame([("Up",)], "emote string")
+    found = [tuple(row) for row in frequent_phrases(records.union(records), Dictionary(codes, 1), one_in=5).collect()]
+    assert set(found) == expected and len(found) == len(expected)
+    assert max(size for _, size, _ in expected) > 4
