@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 
 from chatstats import session
+from chatstats.operators import counts
+from chatstats.operators.catalog import Dictionary
 from chatstats.session import fresh_dir, materialize, work_dir
+from chatstats.sources import tables
+from tests.helpers import topic_frame
 
 
 def test_work_folders_sit_under_the_checkpoint_setting(spark):
@@ -37,3 +41,13 @@ def test_partitions_grow_with_the_input_files(spark, tmp_path, monkeypatch):
     assert spread.rdd.getNumPartitions() >= 20
     assert spread.distinct().count() == 50
     assert session.input_bytes(spark.range(5)) == 0
+
+
+def test_emotes_are_matched_in_partitions_that_grow_with_the_topic(spark, tmp_path, monkeypatch):
+    lines = [f":who PRIVMSG #room :Up and {n}" for n in range(500)]
+    topic_frame(spark, lines).coalesce(1).write.parquet(str(tmp_path / "topic_records.parquet"))
+    monkeypatch.setattr(session, "PARTITION_BYTES", 100)
+    codes = spark.createDataFrame([("Up",)], "emote string")
+    matched = counts.match_emotes(tables.topic_records(spark, str(tmp_path)), Dictionary(codes, 1))
+    assert matched.rdd.getNumPartitions() > 20
+    assert matched.count() == 500
