@@ -43,6 +43,14 @@ def test_partitions_grow_with_the_input_files(spark, tmp_path, monkeypatch):
     assert session.input_bytes(spark.range(5)) == 0
 
 
+def test_large_inputs_are_written_to_the_shuffle_as_they_come(spark, monkeypatch):
+    def parts(size: int) -> int:
+        monkeypatch.setattr(session, "input_bytes", lambda df: size)
+        return session.partition_by(spark.range(5), "id").rdd.getNumPartitions()
+
+    assert [parts(size << 20) for size in (400, 1000, 6400, 64_000)] == [100, 200, 200, 2000]
+
+
 def test_emotes_are_matched_in_partitions_that_grow_with_the_topic(spark, tmp_path, monkeypatch):
     lines = [f":who PRIVMSG #room :Up and {n}" for n in range(500)]
     topic_frame(spark, lines).coalesce(1).write.parquet(str(tmp_path / "topic_records.parquet"))
