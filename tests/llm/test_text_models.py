@@ -119,36 +119,47 @@ def test_line_marginals_match_enumeration():
 
 def test_attention_gradient_matches_differences():
     source = np.random.default_rng(1)
-    classes, bounds = source.integers(0, attention_lm.CLASSES, 60), np.array([0, 7, 40, 60])
-    weights = attention_lm.Weights.initial(classes)
-    batch = next(attention_lm.windows(classes, bounds))
-    flat = weights.flat().astype(np.float64)
-    sizes = np.cumsum([part.size for part in weights.parts()])[:-1]
-
-    def exact(values):
-        return attention_lm.Weights(*(n.reshape(o.shape) for n, o in zip(np.split(values, sizes), weights.parts())))
-
-    def mean_log(values):
-        logits = attention_lm.attend(exact(values), batch)[2]
-        true = np.take_along_axis(logits, batch.targets[:, :, None], 2)[:, :, 0] - np.log(np.exp(logits).sum(axis=2))
-        return (true * batch.real).sum() / batch.real.sum()
-
-    slope = attention_lm.gradient(exact(flat), batch)
-    for at in source.integers(0, len(flat), 60):
-        step = np.zeros(len(flat))
-        step[at] = 1e-5
-        assert abs((mean_log(flat + step) - mean_log(flat - step)) / 2e-5 - slope[at]) < 1e-5
+    ids, bounds = source.integers(0, 90, 60), np.array([0, 7, 40, 60])
+    tree = attention_lm.make_tree(np.arange(90.0))
+    weights = attention_lm.Weights.initial(tree)
+    batch = next(attention_lm.windows(ids, bounds, weights.ids))
+    rows = weights.rows.astype(np.float64)
+    rows[weights.shared :] += source.normal(0, 0.3, rows[weights.shared :].shape)
+
+    def mean_log(rows):
+        return attention_lm.log10_probabilities(attention_lm.Weights(rows), tree, ids, bounds).sum() * np.log(10) / len(ids)
+
+    at, found, _ = attention_lm.gradient(attention_lm.Weights(rows), tree, batch)
+    slopes = np.zeros_like(rows)
+    slopes[at] = found / len(ids)
+    shared = source.integers(weights.shared, len(rows), 60)
+    for row, column in zip([*source.integers(0, len(rows), 60), *shared], source.integers(0, attention_lm.WIDTH, 120)):
+        step = np.zeros_like(rows)
+        step[row, column] = 1e-5
+        assert abs((mean_log(rows + step) - mean_log(rows - step)) / 2e-5 - slopes[row, column]) < 1e-5
 
 
 def test_model_probabilities_sum_to_one_and_ignore_other_texts():
-    kinds = attention_lm.make_classes(np.arange(200.0))
-    weights = attention_lm.Weights.initial(kinds.of)
+    tree = attention_lm.make_tree(np.arange(200.0))
+    weights = attention_lm.Weights.initial(tree)
+    weights.nodes[:] += np.random.default_rng(0).normal(0, 0.3, weights.nodes.shape)
     nexts = [np.array([5, 9, last]) for last in range(200)]
-    alone = attention_lm.log10_probabilities(weights, kinds, np.concatenate(nexts), np.arange(0, 601, 3))
-    first = attention_lm.log10_probabilities(weights, kinds, np.array([5, 9]), np.array([0, 2]))
+    alone = attention_lm.log10_probabilities(weights, tree, np.concatenate(nexts), np.arange(0, 601, 3))
+    first = attention_lm.log10_probabilities(weights, tree, np.array([5, 9]), np.array([0, 2]))
     assert np.isclose((10**alone).sum(), 10 ** first[0], rtol=1e-4)
 
 
+def test_context_tells_apart_ids_that_are_equally_rare():
+    # Made-up ids: each even one is followed by the next, and all are equally frequent.
+    source = np.random.default_rng(0)
+    ids = (source.integers(0, 200, 30_000)[:, None] * 2 + [0, 1]).ravel()
+    bounds = np.arange(0, len(ids) + 1, 100)
+    tree = attention_lm.make_tree(np.bincount(ids, minlength=400).astype(float))
+    weights, _ = attention_lm.fit(attention_lm.Weights.initial(tree), tree, [(ids, bounds)] * 20)
+    right, wrong = attention_lm.log10_probabilities(weights, tree, np.array([40, 41, 40, 43]), np.array([0, 2, 4]))
+    assert right > wrong + 1
+
+
 def test_repeated_words_match_a_direct_count():
     source = random.Random(2)
     texts = [[source.randrange(2) for _ in range(source.randrange(40))] for _ in range(50)]
