@@ -160,6 +160,12 @@ def test_context_tells_apart_ids_that_are_equally_rare():
     assert right > wrong + 1
 
 
+def test_packed_ids_come_back():
+    ids, bounds = np.array([5, 49_407, 49_407, 0, 300, 49_407]), np.array([0, 2, 3, 6])
+    found = attention_lm.unpacked(attention_lm.packed(ids, bounds, np.dtype(np.uint16)), np.dtype(np.uint16))
+    assert found[0].tolist() == ids.tolist() and found[1].tolist() == bounds.tolist()
+
+
 def test_repeated_words_match_a_direct_count():
     source = random.Random(2)
     texts = [[source.randrange(2) for _ in range(source.randrange(40))] for _ in range(50)]
